@@ -1,0 +1,44 @@
+-- Quarter index per country and year, computed by joining each country-year
+-- to the links of its own year and of the year before.
+WITH links AS (
+  SELECT country, year, month, min(index) AS link
+  FROM price_index_by_month
+  WHERE month BETWEEN 1 AND 12
+  GROUP BY country, year, month
+), keys AS (
+  SELECT DISTINCT country, year FROM price_index_by_month
+  UNION
+  SELECT DISTINCT country, year + 1 FROM price_index_by_month WHERE month BETWEEN 10 AND 12
+), grid AS (
+  SELECT k.country, k.year,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year - 1 AND l.month = 10 AND NOT isnan(l.link) THEN l.link END), 0) AS a0,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year - 1 AND l.month = 11 AND NOT isnan(l.link) THEN l.link END), 0) AS b0,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year - 1 AND l.month = 12 AND NOT isnan(l.link) THEN l.link END), 0) AS c0,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year AND l.month = 1 AND NOT isnan(l.link) THEN l.link END), 0) AS a1,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year AND l.month = 2 AND NOT isnan(l.link) THEN l.link END), 0) AS b1,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year AND l.month = 3 AND NOT isnan(l.link) THEN l.link END), 0) AS c1,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year AND l.month = 4 AND NOT isnan(l.link) THEN l.link END), 0) AS a2,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year AND l.month = 5 AND NOT isnan(l.link) THEN l.link END), 0) AS b2,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year AND l.month = 6 AND NOT isnan(l.link) THEN l.link END), 0) AS c2,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year AND l.month = 7 AND NOT isnan(l.link) THEN l.link END), 0) AS a3,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year AND l.month = 8 AND NOT isnan(l.link) THEN l.link END), 0) AS b3,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year AND l.month = 9 AND NOT isnan(l.link) THEN l.link END), 0) AS c3,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year AND l.month = 10 AND NOT isnan(l.link) THEN l.link END), 0) AS a4,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year AND l.month = 11 AND NOT isnan(l.link) THEN l.link END), 0) AS b4,
+    coalesce(max(CASE WHEN l.year IS NOT DISTINCT FROM k.year AND l.month = 12 AND NOT isnan(l.link) THEN l.link END), 0) AS c4
+  FROM keys k
+  LEFT JOIN links l
+    ON l.country IS NOT DISTINCT FROM k.country
+   AND (l.year IS NOT DISTINCT FROM k.year OR l.year IS NOT DISTINCT FROM k.year - 1)
+  GROUP BY k.country, k.year
+)
+SELECT year, country,
+  CASE WHEN a0 + a0 * b0 + a0 * b0 * c0 = 0 THEN 0.0
+       ELSE a0 * b0 * c0 * (a1 + a1 * b1 + a1 * b1 * c1) / (a0 + a0 * b0 + a0 * b0 * c0) END AS q1,
+  CASE WHEN a1 + a1 * b1 + a1 * b1 * c1 = 0 THEN 0.0
+       ELSE a1 * b1 * c1 * (a2 + a2 * b2 + a2 * b2 * c2) / (a1 + a1 * b1 + a1 * b1 * c1) END AS q2,
+  CASE WHEN a2 + a2 * b2 + a2 * b2 * c2 = 0 THEN 0.0
+       ELSE a2 * b2 * c2 * (a3 + a3 * b3 + a3 * b3 * c3) / (a2 + a2 * b2 + a2 * b2 * c2) END AS q3,
+  CASE WHEN a3 + a3 * b3 + a3 * b3 * c3 = 0 THEN 0.0
+       ELSE a3 * b3 * c3 * (a4 + a4 * b4 + a4 * b4 * c4) / (a3 + a3 * b3 + a3 * b3 * c3) END AS q4
+FROM grid
