@@ -5,9 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainprice.functions.sql import register_index_functions
 from chainprice.operators import alignment, grids, levels, resolve
 from chainprice.plans import indices, reports
-from chainprice.sources import load_table, read_back, read_price_table, work_path, write_table
+from chainprice.sources import (
+    load_table,
+    read_back,
+    read_price_json,
+    read_price_table,
+    work_path,
+    write_partitioned_table,
+    write_price_json,
+    write_table,
+)
 
 PRICE_TABLE = "price_index_by_month"
 
@@ -135,3 +145,28 @@ def ytd_report(spark: SparkSession, folder: str) -> DataFrame:
     """Print the input schema and the first 20 year-to-date rows by country, then year."""
     links = price_links(spark, folder)
     return reports.console_report(links, indices.ytd_index(links), 20)
+
+
+def price_json_read(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the delivered links as JSON Lines files and read them back with the declared schema."""
+    path = out or work_path(spark, "price_links_json")
+    write_price_json(price_links(spark, folder), path)
+    return read_price_json(spark, path)
+
+
+def price_json_to_table(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Store the delivered links as a table partitioned by year; a rerun replaces it."""
+    links = price_links(spark, folder)
+    path = out or work_path(spark, "price_links_by_year")
+    write_partitioned_table(links, path, ["year"])
+    return read_back(spark, path, links)
+
+
+def index_sql_functions(spark: SparkSession, folder: str) -> DataFrame:
+    """Register the index functions for SQL and apply the calendar ones to every delivered link."""
+    register_index_functions(spark)
+    return spark.sql(
+        "SELECT country, year, month, yearmo(year, month) AS yearmo, quart(month) AS quart, "
+        "monthquart(month) AS monthquart, next_year(year) AS next_year FROM {links}",
+        links=price_links(spark, folder),
+    )

@@ -457,6 +457,23 @@ LEFT JOIN ({MONTHLY_AVERAGE_RATES}) r ON r.currency = upper(t.currency) AND r.ye
 WHERE t.value IS NOT NULL AND t.currency IS NOT NULL
 """
 
+LATEST_LINKS_PANEL = f"SELECT country, item, year, month, index, published_at FROM ({LATEST_ITEM_LINKS})"
+
+LINK_ARRIVALS = """
+SELECT country, CAST(published_at AS DATE) AS published_date, count(*) AS rows FROM item_links GROUP BY ALL
+"""
+
+STREAM_QUARANTINE_LINKS = """
+SELECT * FROM (
+  SELECT *,
+    CASE WHEN year IS NULL OR month IS NULL THEN 'missing_key'
+         WHEN month NOT BETWEEN 1 AND 12 THEN 'bad_month'
+         WHEN index IS NULL OR isnan(index) THEN 'missing_index'
+         WHEN index <= 0 OR index >= 10 THEN 'not_ratio' END AS reason
+  FROM item_links
+) WHERE reason IS NOT NULL
+"""
+
 PRICE_JSON_READ = "SELECT country, year, month, monthName, index FROM price_index_by_month"
 PRICE_JSON_TO_TABLE = PRICE_JSON_READ
 SUBMITTED_INDEX_RUN = QUARTER_INDEX
@@ -509,6 +526,17 @@ ORACLES = {
     "trade_balance": TRADE_BALANCE,
     "partner_shares": PARTNER_SHARES,
     "turnover_converted": TURNOVER_CONVERTED,
+    "price_json_read": PRICE_JSON_READ,
+    "price_json_to_table": PRICE_JSON_TO_TABLE,
+    "submitted_index_run": SUBMITTED_INDEX_RUN,
+    "quarter_index_incremental": QUARTER_INDEX_BY_ITEM,
+    "ytd_index_incremental": YTD_INDEX_BY_ITEM,
+    "item_panel_upsert": LATEST_LINKS_PANEL,
+    "quarter_index_stream": QUARTER_INDEX_BY_ITEM,
+    "ytd_index_stream": YTD_INDEX_BY_ITEM,
+    "latest_links_stream": LATEST_LINKS_PANEL,
+    "link_arrivals_stream": LINK_ARRIVALS,
+    "stream_quarantine_links": STREAM_QUARANTINE_LINKS,
 }
 
 

@@ -1,6 +1,7 @@
 """The jobs under test, by query name."""
 
-from chainprice.jobs import country, items, quality, rates, trade
+from chainprice.jobs import country, items, maintained, quality, rates, trade
+from chainprice.streaming import items as streams
 
 QUERIES = {
     "quarter_index": country.quarter_index,
@@ -49,4 +50,15 @@ QUERIES = {
     "trade_balance": trade.trade_balance,
     "partner_shares": trade.partner_shares,
     "turnover_converted": trade.turnover_converted,
+    "price_json_read": country.price_json_read,
+    "price_json_to_table": country.price_json_to_table,
+    "index_sql_functions": country.index_sql_functions,
+    "quarter_index_incremental": maintained.quarter_index_incremental,
+    "ytd_index_incremental": maintained.ytd_index_incremental,
+    "item_panel_upsert": maintained.item_panel_upsert,
+    "quarter_index_stream": streams.quarter_index_stream,
+    "ytd_index_stream": streams.ytd_index_stream,
+    "latest_links_stream": streams.latest_links_stream,
+    "link_arrivals_stream": streams.link_arrivals_stream,
+    "stream_quarantine_links": streams.stream_quarantine_links,
 }
