@@ -45,15 +45,15 @@ def seasonal_factors(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal factor of each calendar month and seasonally adjusted levels, per country.
 
     The factor of month m is the geometric mean of the country's month-m
-    links over the geometric mean of all its links, so the twelve factors
-    multiply to about 1. Adjusted links are links over their month's factor;
+    links over the geometric mean of those twelve monthly means, so the
+    factors of a country's observed months multiply to 1. Adjusted links are links over their month's factor;
     levels chain links from the preceding December. Output: country, year,
     month, link, seasonal_factor, adjusted_link, level, adjusted_level.
     """
     links = usable(price_links(spark, folder)).groupBy("country", "year", "month").agg(F.avg("index").alias("link"))
     logs = links.withColumn("_l", F.log("link"))
-    overall = logs.groupBy("country").agg(F.avg("_l").alias("_all"))
     by_month = logs.groupBy("country", "month").agg(F.avg("_l").alias("_m"))
+    overall = by_month.groupBy("country").agg(F.avg("_m").alias("_all"))
     factors = by_month.join(overall, "country").select(
         "country", "month", F.exp(F.col("_m") - F.col("_all")).alias("seasonal_factor")
     )
