@@ -297,6 +297,12 @@ WITH RECURSIVE edges AS (
 SELECT item, lineage, count(*) OVER (PARTITION BY lineage) AS lineage_size FROM comp
 """
 
+_LINEAGE_LINKS = f"""(
+  SELECT l.country, coalesce(g.lineage, l.item) AS lineage, l.year, l.month, l.index
+  FROM item_links l LEFT JOIN ({ITEM_CODE_LINEAGE}) g ON g.item = l.item
+)"""
+QUARTER_INDEX_BY_LINEAGE = quarter_index_sql(_LINEAGE_LINKS, ["country", "lineage"])
+
 LINK_QUALITY_REPORT = """
 WITH base AS (
   SELECT country,
@@ -509,6 +515,7 @@ ORACLES = {
     "ytd_index_for_year": YTD_INDEX_FOR_YEAR,
     "top_item_increases": TOP_ITEM_INCREASES,
     "item_code_lineage": ITEM_CODE_LINEAGE,
+    "quarter_index_by_lineage": QUARTER_INDEX_BY_LINEAGE,
     "link_quality_report": LINK_QUALITY_REPORT,
     "quarantine_bad_links": QUARANTINE_BAD_LINKS,
     "duplicate_links": DUPLICATE_LINKS,
