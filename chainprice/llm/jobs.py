@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainprice.llm import mixing, quality, sharding, url_rules
-from chainprice.sources.tables import load_table
+from chainprice.llm import contamination, mixing, quality, sharding, token_files, url_rules
+from chainprice.sources.tables import load_table, work_path
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +51,30 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     judged = url_rules.judge_urls(load_table(spark, folder, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items, and how many of their words."""
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    found = contamination.find_passages(docs, load_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        "contaminated",
+        "longest_hit",
+    )
+
+
+def token_report(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Write all documents as token ids, each ended by id 2, and report where each lies in the files.
+
+    ``tokenizer`` is a vocabulary file of a tokenizer that encodes words one by
+    one; by default, word_bpe_49k.json in the folder that TOKENIZER_DIR names.
+    """
+    path = work_path(spark, "tokens")
+    tokenizer = tokenizer or token_files.default_tokenizer("word_bpe_49k.json")
+    token_files.write_tokens(load_table(spark, folder, "documents"), path, tokenizer, end_id=2, by_word=True)
+    return token_files.token_ranges(spark, path)
