@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainprice.llm import contamination, mixing, quality, sharding, token_files, url_rules
+from chainprice.llm import contamination, mixing, near_duplicates, quality, sharding, token_files, url_rules
 from chainprice.sources.tables import load_table, work_path
 
 
@@ -78,3 +78,11 @@ def token_report(spark: SparkSession, folder: str, tokenizer: str | None = None)
     tokenizer = tokenizer or token_files.default_tokenizer("word_bpe_49k.json")
     token_files.write_tokens(load_table(spark, folder, "documents"), path, tokenizer, end_id=2, by_word=True)
     return token_files.token_ranges(spark, path)
+
+
+def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group of near duplicates by four-word shingles, and whether it is the one to keep."""
+    groups = near_duplicates.near_duplicate_groups(load_table(spark, folder, "documents"), shingle=4)
+    return groups.select(
+        "doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")
+    )
