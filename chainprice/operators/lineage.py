@@ -3,14 +3,6 @@
 Each replacement links an old and a new code in both directions; reversed
 entries, splits, cycles and repeats are just more edges. A lineage is a
 connected set of codes, labelled by its least code in binary text order.
-
-Components are found with the alternating large-star / small-star method
-(Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014):
-every step is a grouped minimum and a join over the edge list, no node ever
-gathers its neighbours in one place, and the number of steps grows with the
-logarithm of the component size, not with chain length. Lineage is cut with
-reliable checkpoints in the session's checkpoint folder every step, so a lost
-executor recomputes one step, not the whole history.
 """
 
 from __future__ import annotations
@@ -18,57 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainprice.sources.tables import work_root
-
-MAX_STEPS = 64
-
-
-def _symmetric(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Connect every larger neighbour of u to the least node of u's closed neighbourhood."""
-    sym = _symmetric(edges)
-    least = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = sym.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return out.where(F.col("u") != F.col("v")).distinct()
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Connect u and its smaller neighbours to the least of them."""
-    down = _symmetric(edges).where(F.col("v") < F.col("u"))
-    least = down.groupBy("u").agg(F.min("v").alias("m"))
-    moved = down.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centre = least.select("u", F.col("m").alias("v"))
-    out = moved.unionByName(centre)
-    return out.where(F.col("u") != F.col("v")).distinct()
-
-
-def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Label every node with the least node of its component.
-
-    ``edges`` has columns u, v (undirected, any orientation, repeats allowed);
-    ``nodes`` has column node and lists every node, isolated ones included.
-    Returns node, component.
-    """
-    spark = edges.sparkSession
-    work_root(spark)  # make sure reliable checkpoints have a shared home
-    current = edges.where(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint()
-    for _ in range(MAX_STEPS):
-        nxt = _small_star(_large_star(current)).checkpoint()
-        changed = nxt.exceptAll(current).limit(1).count() + current.exceptAll(nxt).limit(1).count()
-        current = nxt
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    # After convergence every component is a star around its least node.
-    labels = _symmetric(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
-    return (
-        nodes.join(labels, nodes["node"] == labels["u"], "left")
-        .select("node", F.coalesce(F.col("component"), F.col("node")).alias("component"))
-    )
+from chainprice.operators.components import connected_components
 
 
 def code_lineage(changes: DataFrame, old: str = "old_item", new: str = "new_item") -> DataFrame:
