@@ -198,3 +198,17 @@ def near_duplicate_groups(
     labelled = labelled.withColumn("group", F.coalesce("component", "node", "row"))
     least = labelled.groupBy("group").agg(F.min("doc_id").alias("component_id"))
     return labelled.join(least, "group").select("doc_id", "text_hash", "n_shingles", "component_id", "group")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each group: that with the smallest doc_id, null last. All columns stay.
+
+    Of rows with the same doc_id and text, one is kept.
+    """
+    groups = near_duplicate_groups(docs, shingle, percent)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = groups.groupBy("group").agg(F.min(order).alias("first")).select("first.doc_id", "first.text_hash")
+    keys = first.select(F.xxhash64("doc_id", "text_hash").alias("__row"), F.col("text_hash").alias("__text"))
+    held = docs.select(F.struct("*").alias("doc")).withColumn("__text", F.xxhash64("doc.text"))
+    held = held.withColumn("__row", F.xxhash64("doc.doc_id", "__text"))
+    return held.join(keys, ["__row", "__text"], "left_semi").dropDuplicates(["__row", "__text"]).select("doc.*")

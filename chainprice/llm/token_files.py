@@ -29,6 +29,8 @@ from chainprice.llm.words import slices
 
 #: Bits of the bitmap for each count in the directory.
 STRIDE = 512
+#: Bytes of text in a block; a longer text has a block of its own.
+BLOCK_BYTES = 1 << 20
 #: Words whose ids a task remembers.
 REMEMBERED = 1 << 20
 
@@ -155,7 +157,7 @@ def write_tokens(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, first = Encoder(tokenizer, by_word), TaskContext.get().partitionId(), 0
-        for block, batch in enumerate(slices(batches, "text")):
+        for block, batch in enumerate(slices(batches, "text", BLOCK_BYTES)):
             ids, sizes = encoder(batch.column("text"))
             ends = np.cumsum(sizes)
             ids = np.insert(ids, ends, end_id)

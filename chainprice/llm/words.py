@@ -47,14 +47,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(33))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most SLICE bytes of text, or of one row."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size`` bytes of text, or of one row."""
     for batch in batches:
         ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(ends, before + SLICE, "right")))
+            end = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(at, end - at)
             at = end
 
@@ -63,7 +63,7 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of the texts, and where each text begins and the last one ends. Null counts as empty."""
     if texts.null_count:
         texts = pc.fill_null(texts, "")
-    wide = texts.cast(pa.large_string())
+    wide = texts.cast(pa.large_binary())
     offsets = np.frombuffer(wide.buffers()[1], np.int64, len(wide) + 1, wide.offset * 8)
     data = wide.buffers()[2]
     found = np.frombuffer(data, np.uint8) if data is not None and data.size else np.empty(0, np.uint8)
