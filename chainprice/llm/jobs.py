@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainprice.llm import contamination, mixing, near_duplicates, quality, repeats, sharding, token_files, url_rules
+from chainprice.llm import contamination, mixing, near_duplicates, passages, quality, repeats, sharding, token_files, url_rules
 from chainprice.sources.tables import load_table, work_path
 
 
@@ -91,3 +91,8 @@ def near_duplicate_report(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the long strings that earlier documents hold."""
     return repeats.remove_repeats(load_table(spark, folder, "documents")).drop("kept")
+
+
+def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that documents nearly share."""
+    return passages.near_duplicate_passages(load_table(spark, folder, "documents"))

@@ -12,8 +12,8 @@ that a string with this anchor can reach.
    their first LENGTH bytes. Each interval of equal prefixes is a repeated string
    with all its places; those outside its first document go.
 
-Documents are stored in chunks, and what is found out about a chunk's anchors
-comes back to it as one byte for each.
+Documents are stored in chunks. A chunk asks once about an anchor with the same
+surroundings, for the smallest doc_id that it holds there.
 """
 
 from __future__ import annotations
@@ -23,23 +23,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainprice.llm.words import mix, powers, slices, text_bytes, word_table
-from chainprice.sources.tables import work_path
+from chainprice.llm.chunks import answers_of, ask, bucket_count, chunk_rows, pack_documents
+from chainprice.llm.words import mix, powers, text_bytes, word_table
 
 LENGTH = 50
 GRAM = 25
-CHUNK_BYTES = 1 << 20
-#: Bytes of text for each group of anchors; a group is held in memory.
-GROUP_BYTES = 1 << 25
 #: Surroundings that are sorted at once, if no single anchor has more.
 SORTED = 1 << 16
 
 REMOVED, OPEN = 1, 2
 NO_ID = np.iinfo(np.int64).max
+ASKED = np.dtype([("key", np.uint64), ("doc", np.int64)])
 _BYTES = word_table(b"", fold_case=False)
 
 
@@ -85,28 +82,34 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return text, low, high, hashes.between(at, at + GRAM), around
 
 
-def _chunk_anchors(row: dict) -> tuple[np.ndarray, np.ndarray, tuple[np.ndarray, ...]]:
-    data, offsets = text_bytes(pa.array(row["texts"], pa.string()))
-    return data, offsets, anchors(data, offsets)
-
-
-def _ids(row: dict) -> np.ndarray:
-    return np.array([NO_ID if x is None else x for x in row["doc_ids"]], np.int64)
-
-
-def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for i in range(batch.num_rows):
-            yield batch.slice(i, 1).to_pylist()[0]
-
-
-def _judge(group: pa.Table) -> pa.Table:
-    """What is known of each anchor in a group, given all its occurrences."""
-    sizes = [len(x) // 8 for x in group.column("keys").to_pylist()]
-    keys = np.frombuffer(b"".join(group.column("keys").to_pylist()), np.uint64)
-    docs = np.frombuffer(b"".join(group.column("docs").to_pylist()), np.int64)
-    order = np.lexsort((docs, keys))
-    keys, docs = keys[order], docs[order]
+class ChunkAnchors:
+    """The anchors of a chunk, and what it asks about them."""
+
+    def __init__(self, row: dict) -> None:
+        self.data, self.offsets = text_bytes(pa.array(row["texts"], pa.string()))
+        self.text, self.low, self.high, self.anchor, around = anchors(self.data, self.offsets)
+        ids = np.array([NO_ID if x is None else x for x in row["doc_ids"]], np.int64)
+        self.doc = ids[self.text]
+        keys = (self.anchor & np.uint64(0xFFFFFFFF00000000)) | (around >> np.uint64(32))
+        order = np.lexsort((self.doc, keys))
+        new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])[: len(order)]
+        first = order[new]
+        self.question = np.empty(len(order), np.int64)
+        self.question[order] = np.cumsum(new) - 1
+        self.keys = self.anchor[first] >> np.uint64(32)
+        self.asked = np.empty(len(first), ASKED)
+        self.asked["key"], self.asked["doc"] = keys[first], self.doc[first]
+
+    def states(self, row: dict, buckets: int) -> np.ndarray:
+        """For each anchor: whether all around it goes, or must be compared."""
+        found = answers_of(row, self.keys, buckets, np.dtype(np.uint8))[self.question]
+        return np.where(self.doc > self.asked["doc"][self.question], REMOVED, found)
+
+
+def _judge(asked: np.ndarray) -> np.ndarray:
+    """What is known of each anchor, given all its occurrences."""
+    order = np.lexsort((asked["doc"], asked["key"]))
+    keys, docs = asked["key"][order], asked["doc"][order]
     new = np.concatenate([[True], keys[1:] != keys[:-1]])
     first = docs[np.flatnonzero(new)][np.cumsum(new) - 1]
     anchor = keys >> np.uint64(32)
@@ -114,17 +117,7 @@ def _judge(group: pa.Table) -> pa.Table:
     kinds = np.repeat(np.add.reduceat(new.astype(np.int64), begins), np.diff(np.append(begins, len(keys))))
     state = np.empty(len(keys), np.uint8)
     state[order] = np.where(docs > first, REMOVED, np.where(kinds > 1, OPEN, 0))
-    parts = [x.tobytes() for x in np.split(state, np.cumsum(sizes)[:-1])]
-    return pa.table({"chunk": group.column("chunk"), "bucket": group.column("bucket"), "state": pa.array(parts, pa.binary())})
-
-
-def _states(row: dict, anchor: np.ndarray, buckets: int) -> np.ndarray:
-    """A chunk's anchor states in the order of the anchors."""
-    found = np.zeros(len(anchor), np.uint8)
-    order = np.argsort(anchor % np.uint64(buckets), kind="stable")
-    if len(order):
-        found[order] = np.frombuffer(b"".join(x["state"] for x in sorted(row["states"], key=lambda x: x["bucket"])), np.uint8)
-    return found
+    return state
 
 
 def _equal_prefixes(rows: pa.Table) -> pa.RecordBatch:
@@ -162,59 +155,27 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     without an id counts as the last. Rows with the same doc_id don't take from
     each other.
     """
-    spark = docs.sparkSession
+    chunks = pack_documents(docs, doc_id, text)
+    buckets = bucket_count(chunks)
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        for i, batch in enumerate(slices(batches, "text", CHUNK_BYTES)):
-            yield pa.record_batch(
-                {
-                    "chunk": pa.array([part << 32 | i], pa.int64()),
-                    "doc_ids": pa.array([batch.column("doc_id").to_pylist()], pa.list_(pa.int64())),
-                    "texts": pa.array([batch.column("text").to_pylist()], pa.list_(pa.string())),
-                }
-            )
-
-    path = work_path(spark, "chunks")
-    rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
-    packed = rows.mapInArrow(pack, "chunk bigint, doc_ids array<bigint>, texts array<string>")
-    packed.write.option("compression", "zstd").parquet(path)
-    chunks = spark.read.schema(packed.schema).parquet(path)
-    buckets = chunks.select("chunk").count() * CHUNK_BYTES // GROUP_BYTES + 1
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            _, _, (doc, _, _, anchor, around) = _chunk_anchors(row)
-            bucket = (anchor % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            keys = ((anchor & np.uint64(0xFFFFFFFF00000000)) | (around >> np.uint64(32)))[order]
-            ids, ends = _ids(row)[doc][order], np.cumsum(np.bincount(bucket, minlength=buckets))
-            some = [(b, a, e) for b, (a, e) in enumerate(zip(np.append(0, ends[:-1]), ends)) if e > a]
-            yield pa.record_batch(
-                {
-                    "bucket": pa.array([b for b, _, _ in some], pa.int64()),
-                    "chunk": pa.array([row["chunk"]] * len(some), pa.int64()),
-                    "keys": pa.array([keys[a:e].tobytes() for _, a, e in some], pa.binary()),
-                    "docs": pa.array([ids[a:e].tobytes() for _, a, e in some], pa.binary()),
-                }
-            )
+    def questions(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        found = ChunkAnchors(row)
+        return found.keys, found.asked
 
-    sent = chunks.mapInArrow(send, "bucket bigint, chunk bigint, keys binary, docs binary")
-    judged = sent.groupBy("bucket").applyInArrow(_judge, "chunk bigint, bucket bigint, state binary")
-    states = judged.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "state")).alias("states")).checkpoint()
-    known = chunks.join(states, "chunk", "left")
+    known = ask(chunks, buckets, questions, ASKED, _judge)
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            data, _, (doc, low, high, anchor, _) = _chunk_anchors(row)
-            left = np.flatnonzero(_states(row, anchor, buckets) == OPEN)
+        for row in chunk_rows(batches):
+            found = ChunkAnchors(row)
+            left = np.flatnonzero(found.states(row, buckets) == OPEN)
+            low, high = found.low[left], found.high[left]
             yield pa.record_batch(
                 {
-                    "anchor": pa.array(anchor[left].view(np.int64)),
-                    "doc_id": pa.array(_ids(row)[doc[left]]),
+                    "anchor": pa.array(found.anchor[left].view(np.int64)),
+                    "doc_id": pa.array(found.doc[left]),
                     "chunk": pa.array(np.full(len(left), row["chunk"])),
-                    "low": pa.array(low[left]),
-                    "bytes": pa.array([data[a:b].tobytes() for a, b in zip(low[left], high[left])], pa.binary()),
+                    "low": pa.array(low),
+                    "bytes": pa.array([found.data[a:b].tobytes() for a, b in zip(low, high)], pa.binary()),
                 }
             )
 
@@ -237,13 +198,14 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     spans = spans.distinct().groupBy("chunk").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _rows(batches):
-            data, offsets, (_, low, high, anchor, _) = _chunk_anchors(row)
-            gone = _states(row, anchor, buckets) == REMOVED
+        for row in chunk_rows(batches):
+            found = ChunkAnchors(row)
+            data, offsets = found.data, found.offsets
+            gone = found.states(row, buckets) == REMOVED
             edges = np.zeros(len(data) + 1, np.int64)
             more = np.array([(x["start"], x["end"]) for x in row["spans"] or ()], np.int64).reshape(-1, 2)
-            np.add.at(edges, np.concatenate([low[gone], more[:, 0]]), 1)
-            np.add.at(edges, np.concatenate([high[gone], more[:, 1]]), -1)
+            np.add.at(edges, np.concatenate([found.low[gone], more[:, 0]]), 1)
+            np.add.at(edges, np.concatenate([found.high[gone], more[:, 1]]), -1)
             removed = np.cumsum(edges[:-1]) > 0
             begins = removed.copy()
             begins[1:] &= ~removed[:-1]
