@@ -51,11 +51,13 @@ def _repeat_words(words: Column) -> Column:
     repeats is searched for the places; sorting brings equal windows together.
     """
 
+    def with_next(h: Column, step: int) -> Column:
+        return _let(h, lambda of: F.transform(of, lambda x, i: F.xxhash64(x, F.get(of, i + step))))
+
     def hashes(w: Column) -> Column:
-        h = F.transform(w, lambda x: F.xxhash64(x))
-        for step in (1, 2, 4):  # hashes of 2, 4 and then 8 words
-            h = _let(h, lambda of, k=step: F.transform(of, lambda x, i: F.xxhash64(x, F.get(of, i + k))))
-        return F.slice(h, 1, F.greatest(F.size(w) - WINDOW + 1, F.lit(0)))
+        one = F.transform(w, lambda x: F.xxhash64(x))
+        eight = with_next(with_next(with_next(one, 1), 2), 4)
+        return F.slice(eight, 1, F.greatest(F.size(w) - WINDOW + 1, F.lit(0)))
 
     def places(sorted_windows: Column) -> Column:
         same = lambda x, i: (x["h"] == F.get(sorted_windows, i - 1)["h"]) | (
