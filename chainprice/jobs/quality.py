@@ -82,14 +82,13 @@ def quarantine_bad_links(spark: SparkSession, folder: str, out: str | None = Non
     )
     path = out or work_path(spark, "checked_links")
     write_table(checked, path, ["status"])
-    return spark.read.parquet(f"{path}/status=quarantine").select(
-        "country", "year", "month", "monthName", "index", "reason"
-    )
+    stored = spark.read.schema(checked.schema).parquet(path)
+    return stored.where("status = 'quarantine'").select("country", "year", "month", "monthName", "index", "reason")
 
 
 def clean_links_table(spark: SparkSession, path: str) -> DataFrame:
     """The clean part of a split written by ``quarantine_bad_links``."""
-    return spark.read.parquet(f"{path}/status=clean").drop("reason")
+    return spark.read.parquet(path).where("status = 'clean'").drop("reason", "status")
 
 
 def duplicate_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ def current_trade(trade: DataFrame) -> DataFrame:
     """
     cleaned = trade.withColumn("flow", F.lower(F.trim("flow"))).where(F.col("flow").isin("export", "import"))
     order = F.struct(
-        (-F.unix_micros(F.col("published_at").cast("timestamp"))).alias("t"),
+        (-(F.col("published_at") - F.lit("1970-01-01").cast("timestamp_ntz"))).alias("t"),
         F.col("value").isNull().alias("vnull"),
         (-F.col("value")).alias("v"),
         F.col("currency").isNull().alias("cnull"),

@@ -2,20 +2,18 @@
 
 A maintained index lives in one folder with three stored tables:
 
-* ``links``: every applied row, partitioned by year and by the step that
-  applied it. Re-running a step overwrites exactly its own partitions.
-* ``result``: the index, partitioned by year.
+* ``links``: every applied row, by the step that applied it.
+* ``result``: index rows, by the step that computed them; the last one counts.
 * ``ledger``: which batches (publication dates) each step applied, recorded
   before the step writes and committed after (see ``BatchLedger``).
 
 A row of year y can change only the index rows of its series for years y
 and y + 1, which read links of y - 1 .. y + 1. A step therefore reads the
 stored links of those years for the step's series only, recomputes the
-affected (series, year) rows with the same plan as the full calculation,
-and rewrites only the result partitions of those years. The result after
-any sequence of steps equals the full calculation over all rows applied so
-far, and merging several pending batches into one step gives the same state
-as applying them one after another.
+affected (series, year) rows with the same plan as the full calculation, and
+stores just these. The result after any sequence of steps equals the full
+calculation over all rows applied so far, and merging several pending batches
+into one step gives the same state as applying them one after another.
 """
 
 from __future__ import annotations
@@ -24,10 +22,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainprice.plans import indices
 from chainprice.sources.ledger import BatchLedger, step_label
-from chainprice.sources.store import partition_filter, rewrite_partitions, touched_values
+from chainprice.sources.store import StepTable
 from chainprice.sources.tables import work_root
 
 SERIES = ("country", "item")
@@ -83,20 +82,22 @@ class BatchedTable:
         """Apply one streaming micro-batch as a step of its own.
 
         A micro-batch replayed after a failure carries the same id and rows;
-        a committed one is skipped, an uncommitted one overwrites its own
-        partitions, so the stored tables count every row exactly once.
+        a committed one is skipped, an uncommitted one replaces its own rows,
+        so the stored tables count every row exactly once.
         """
         step = f"micro-{batch_id:012d}"
-        if step in self.ledger.committed():
-            return
-        self.ledger.begin(step, [step])
-        self.write_step(rows, step)
-        self.ledger.commit(step, [step])
+        if step not in self.ledger.committed():
+            self.ledger.begin(step, [step])
+            self.write_step(rows, step)
+            self.ledger.commit(step, [step])
 
     def _run_step(self, rows: DataFrame, step: str, batches: list[str]) -> None:
         self.ledger.begin(step, batches)
-        part = rows.where(self.batch_of().isin(batches))
-        self.write_step(part, step)
+        # The range reaches the scan, which skips the files and row groups of other days.
+        time = rows.schema[self.published_at].dataType
+        first, last = F.lit(batches[0]).cast(time), F.date_add(F.lit(batches[-1]), 1).cast(time)
+        days = rows.where((F.col(self.published_at) >= first) & (F.col(self.published_at) < last))
+        self.write_step(days.where(self.batch_of().isin(batches)), step)
         self.ledger.commit(step, batches)
 
     def write_step(self, rows: DataFrame, step: str) -> None:
@@ -112,47 +113,28 @@ class MaintainedIndex(BatchedTable):
         self.keys = tuple(keys)
         self.plan = INDEX_PLANS[kind]
 
-    @property
-    def links_path(self) -> str:
-        return f"{self.root}/links"
-
-    @property
-    def result_path(self) -> str:
-        return f"{self.root}/result"
-
     def write_step(self, rows: DataFrame, step: str) -> None:
-        staged = rows.withColumn("step", F.lit(step))
-        # Store the rows, replacing only this step's partitions.
-        (
-            staged.sortWithinPartitions("year")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year", "step")
-            .parquet(self.links_path)
-        )
+        number = self.ledger.number(step)
+        links = StepTable(self.spark, f"{self.root}/links", rows.schema)
+        links.write(number, rows)
         # Recompute the (series, year) rows the step can change.
         k, y = list(self.keys), F.col("year")
         affected = rows.select(*k, y).unionByName(rows.select(*k, (y + 1).alias("year"))).distinct().checkpoint()
-        years = touched_values(affected, "year")
-        known = [v for v in years if v is not None]
-        needed = sorted(set(known) | {v - 1 for v in known}) + ([None] if None in years else [])
-        stored = self.spark.read.schema(staged.schema).parquet(self.links_path).where(partition_filter("year", needed))
-        series_rows = stored.join(affected.select(*k).distinct(), k, "left_semi")
+        span = affected.agg(F.min("year"), F.max("year")).first()
+        near = y.isNull() if span[0] is None else y.isNull() | y.between(span[0] - 1, span[1])
+        stored = links.read(self.ledger.steps() | {number}).where(near).drop("step")
+        series = affected.select(*k).distinct()
+        series_rows = stored.join(series, null_safe_on(stored, series, k), "left_semi")
         fresh = self.plan(series_rows, keys=self.keys)
         fresh = fresh.join(affected, null_safe_on(fresh, affected, [*k, "year"]), "left_semi")
+        self._results().write(number, fresh)
 
-        def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
-            if old is None:
-                return new
-            kept = old.join(affected, null_safe_on(old, affected, [*k, "year"]), "left_anti")
-            return kept.select(*new.columns).unionByName(new)
-
-        rewrite_partitions(self.spark, self.result_path, fresh, "year", merge)
+    def _results(self) -> StepTable:
+        keys = ", ".join(f"`{k}` string" for k in self.keys)
+        columns = {"quarter": ("year int", keys, *indices.QUARTERS), "ytd": (keys, "year int", *indices.YTD_MONTHS)}
+        schema = ", ".join(c if " " in c else f"{c} double" for c in columns[self.kind])
+        return StepTable(self.spark, f"{self.root}/result", T.StructType.fromDDL(schema))
 
     def result(self) -> DataFrame:
-        """The stored index, columns in the order of the full calculation."""
-        stored = self.spark.read.parquet(self.result_path)
-        year = F.col("year").cast("int").alias("year")
-        if self.kind == "quarter":
-            return stored.select(year, *self.keys, *indices.QUARTERS)
-        return stored.select(*self.keys, year, *indices.YTD_MONTHS)
+        """The stored index, with the columns of the full calculation."""
+        return self._results().newest([*self.keys, "year"], self.ledger.steps())

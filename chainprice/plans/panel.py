@@ -1,11 +1,10 @@
 """A current-value panel: one stored row per key, later publications replacing earlier ones.
 
-The panel is partitioned by year. Merging a step rewrites only the year
-partitions it touches: their stored rows and the step's rows are reduced to
-the latest publication per key (greatest publication time, ties to the
-largest value, NaN above numbers, null below). That reduction is idempotent
-and order-free, so applying a batch twice, or several pending batches in
-one step, gives the same panel as applying each once in date order.
+Each step stores the latest publication per key among its own rows (greatest
+publication time, ties to the largest value, NaN above numbers, null below), and
+the panel is the same choice over all committed steps. That choice is idempotent
+and order-free, so applying a batch twice, or several pending batches in one
+step, gives the same panel as applying each once in date order.
 """
 
 from __future__ import annotations
@@ -13,11 +12,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainprice.operators.resolve import latest_links
 from chainprice.plans.incremental import BatchedTable
-from chainprice.sources.store import rewrite_partitions
+from chainprice.sources.store import StepTable
 
 
 class CurrentValuePanel(BatchedTable):
@@ -33,30 +32,19 @@ class CurrentValuePanel(BatchedTable):
         self.keys = tuple(keys)
         self.value = value
 
-    @property
-    def panel_path(self) -> str:
-        return f"{self.root}/panel"
-
     def _cols(self) -> list[str]:
         return [*self.keys, self.value, self.published_at]
 
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return latest_links(rows, keys=self.keys, value=self.value, published_at=self.published_at, count_as=None)
 
-    def merge_rows(self, rows: DataFrame) -> None:
-        """Merge rows into the panel, rewriting only the year partitions they touch."""
-        cols = self._cols()
-        updates = self._reduce(rows.select(*cols))
-
-        def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
-            return new if old is None else self._reduce(old.select(*cols).unionByName(new.select(*cols)))
-
-        rewrite_partitions(self.spark, self.panel_path, updates, "year", merge)
+    def _stored(self) -> StepTable:
+        known = {"year": "int", "month": "int", self.value: "double", self.published_at: "timestamp_ntz"}
+        schema = T.StructType.fromDDL(", ".join(f"`{c}` {known.get(c, 'string')}" for c in self._cols()))
+        return StepTable(self.spark, f"{self.root}/panel", schema)
 
     def write_step(self, rows: DataFrame, step: str) -> None:
-        self.merge_rows(rows)
+        self._stored().write(self.ledger.number(step), self._reduce(rows.select(*self._cols())))
 
     def table(self) -> DataFrame:
-        stored = self.spark.read.parquet(self.panel_path)
-        keys = [F.col(c).cast("int").alias(c) if c == "year" else F.col(c) for c in self.keys]
-        return stored.select(*keys, self.value, self.published_at)
+        return self._reduce(self._stored().read(self.ledger.steps()).select(*self._cols()))

@@ -1,25 +1,20 @@
 """A write-ahead ledger of applied batches, for jobs that update stored tables step by step.
 
-A step applies one or more batches (publication dates) at once. Before a
-step writes anything, the ledger records its label and batches as started;
-after the step's last write, it records them as committed. A job that
-restarts first re-runs any started-but-uncommitted step with exactly the
-same batches and label, so partitions keyed by the step label are
-overwritten rather than duplicated, then continues with the batches not yet
-committed. The ledger holds one row per batch and one folder per step.
+A step applies one or more batches (publication dates) at once. Before it
+writes anything, the ledger records its label, number and batches as started;
+after its last write, as committed. A job that restarts first repeats any step
+that was started but not committed, under the same number, then goes on with
+the batches not yet committed. Each record is a folder of its own that is
+written once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import Row, SparkSession
 
 from chainprice.sources.store import path_exists
 
-_SCHEMA = T.StructType(
-    [T.StructField("batch", T.StringType()), T.StructField("state", T.StringType()), T.StructField("step", T.StringType())]
-)
+_SCHEMA = "number bigint, label string, batch string, committed boolean"
 
 
 class BatchLedger:
@@ -27,42 +22,48 @@ class BatchLedger:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _rows(self, state: str) -> dict[str, list[str]]:
+    def _rows(self) -> list[Row]:
+        """One row for each batch and state: as many as there are publication dates."""
         if not path_exists(self.spark, self.path):
-            return {}
-        rows = self.spark.read.schema(_SCHEMA).parquet(self.path).where(F.col("state") == state).collect()
-        out: dict[str, list[str]] = {}
-        for r in rows:
-            out.setdefault(r["step"], []).append(r["batch"])
-        return {k: sorted(v) for k, v in out.items()}
+            return []
+        return self.spark.read.schema(_SCHEMA).option("recursiveFileLookup", "true").parquet(self.path).collect()
+
+    def steps(self) -> set[int]:
+        """Numbers of the committed steps."""
+        return {r.number for r in self._rows() if r.committed}
 
     def committed(self) -> set[str]:
-        return {b for bs in self._rows("committed").values() for b in bs}
+        return {r.batch for r in self._rows() if r.committed}
 
     def unfinished(self) -> dict[str, list[str]]:
-        """Steps started but not committed, with their batches."""
-        done = set(self._rows("committed"))
-        return {k: v for k, v in self._rows("started").items() if k not in done}
+        """Steps started but not committed, in order, with their batches."""
+        rows = self._rows()
+        done = {r.number for r in rows if r.committed}
+        found: dict[str, list[str]] = {}
+        for r in sorted((r for r in rows if r.number not in done), key=lambda r: (r.number, r.batch)):
+            found.setdefault(r.label, []).append(r.batch)
+        return found
+
+    def number(self, label: str) -> int:
+        """The number of the latest step of that label."""
+        return max(r.number for r in self._rows() if r.label == label)
 
-    def _write(self, step: str, batches: list[str], state: str) -> None:
-        df = self.spark.createDataFrame([(b,) for b in batches], "batch string").select(
-            "batch", F.lit(state).alias("state"), F.lit(step).alias("step")
-        )
-        (
-            df.coalesce(1)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("state", "step")
-            .parquet(self.path)
-        )
+    def begin(self, label: str, batches: list[str]) -> int:
+        """Record a step as started and return its number; an unfinished one keeps its own."""
+        if label not in self.unfinished():
+            number = max((r.number for r in self._rows()), default=0) + 1
+            self._write(number, label, batches, False)
+        return self.number(label)
 
-    def begin(self, step: str, batches: list[str]) -> None:
-        self._write(step, batches, "started")
+    def commit(self, label: str, batches: list[str]) -> None:
+        self._write(self.number(label), label, batches, True)
 
-    def commit(self, step: str, batches: list[str]) -> None:
-        self._write(step, batches, "committed")
+    def _write(self, number: int, label: str, batches: list[str], committed: bool) -> None:
+        rows = self.spark.createDataFrame([(number, label, b, committed) for b in batches], _SCHEMA)
+        state = "committed" if committed else "started"
+        rows.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{state}/{number}")
 
 
 def step_label(batches: list[str]) -> str:
-    """A deterministic label for a step: its first and last batch."""
+    """A label for a step: its first and last batch."""
     return f"{batches[0]}~{batches[-1]}"

@@ -1,4 +1,9 @@
-"""Stored tables that jobs update in place: existence checks and keyed partition rewrites.
+"""Stored tables that grow step by step and are safe against a stop at any write.
+
+A step writes its rows to a folder of its own and never touches another
+step's. Readers take committed steps only, so what a stop left half written is
+never seen, and the step's next run replaces it. Where several steps hold a row
+of the same key, the reader chooses, by the step's number or by the rows.
 
 Paths go through the Hadoop file system of the session, so the same code
 works on local disks, HDFS and object stores.
@@ -6,10 +11,11 @@ works on local disks, HDFS and object stores.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -18,48 +24,30 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
-def partition_filter(column: str, values: Sequence) -> F.Column:
-    """Rows whose partition value is one of ``values``; a None value selects the null partition."""
-    present = [v for v in values if v is not None]
-    cond = F.col(column).isin(present) if present else F.lit(False)
-    if any(v is None for v in values):
-        cond = cond | F.col(column).isNull()
-    return cond
-
-
-def touched_values(df: DataFrame, column: str) -> list:
-    """Distinct values of a partition column in a batch; as many as partitions it touches."""
-    return [r[0] for r in df.select(column).distinct().collect()]
-
-
-def rewrite_partitions(
-    spark: SparkSession,
-    path: str,
-    updates: DataFrame,
-    partition_col: str,
-    merge: Callable[[DataFrame | None, DataFrame], DataFrame],
-) -> None:
-    """Rewrite only the partitions of ``path`` that ``updates`` touches.
-
-    ``merge(old, updates)`` returns the new content of those partitions from
-    their old rows (None when the table does not exist yet). The new content
-    is checkpointed to the session's shared checkpoint folder before the
-    write, so the job never reads files it is replacing, and a lost executor
-    recomputes from the checkpoint rather than from a half-rewritten table.
-    Partitions are replaced with dynamic partition overwrite; the others are
-    left untouched.
-    """
-    values = touched_values(updates, partition_col)
-    if not values:
-        return
-    old = None
-    if path_exists(spark, path):
-        old = spark.read.schema(updates.schema).parquet(path).where(partition_filter(partition_col, values))
-    content = merge(old, updates).checkpoint()
-    (
-        content.sortWithinPartitions(partition_col)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+class StepTable:
+    """Rows by the number of the step that wrote them."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def write(self, number: int, rows: DataFrame) -> None:
+        """Store a step's rows; a repeated run of the step replaces only them."""
+        names = [field.name for field in self.schema]
+        rows.select(*names).write.mode("overwrite").parquet(f"{self.path}/step={number}")
+
+    def read(self, steps: Collection[int] | None = None) -> DataFrame:
+        """Rows of the given steps, or of all, with their step; no rows if none was stored."""
+        schema = T.StructType([*self.schema, T.StructField("step", T.LongType())])
+        if not path_exists(self.spark, self.path) or (steps is not None and not steps):
+            return self.spark.createDataFrame([], schema)
+        stored = self.spark.read.schema(schema).parquet(self.path)
+        return stored if steps is None else stored.where(F.col("step").isin(sorted(steps)))
+
+    def newest(self, keys: Sequence[str], steps: Collection[int] | None = None) -> DataFrame:
+        """For each key, the row that the last of the steps stored."""
+        names = [field.name for field in self.schema]
+        row = F.struct(*[n for n in names if n not in keys])
+        last = self.read(steps).groupBy(*keys).agg(F.max_by(row, "step").alias("_row"))
+        return last.select(*[F.col(n) if n in keys else F.col(f"_row.{n}").alias(n) for n in names])

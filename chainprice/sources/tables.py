@@ -9,6 +9,7 @@ ever create new subfolders there and never remove anything they did not make.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Sequence
@@ -35,7 +36,7 @@ def work_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        if not sc.master.startswith("local"):
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs and checkpoints")
         conf = tempfile.mkdtemp(prefix="chainprice-")
     sc.setCheckpointDir(conf)
@@ -49,7 +50,7 @@ def work_path(spark: SparkSession, name: str) -> str:
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Store a result as Parquet, replacing whatever an earlier run stored there."""
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)

@@ -2,10 +2,10 @@
 
 The feed is read with Spark's file source, so each micro-batch is a set of
 new files and the query's checkpoint records which files were consumed.
-Every sink is a ``foreachBatch`` step into a stored table that is keyed by
-the micro-batch id: a batch replayed after a failure overwrites what its
-first attempt wrote, and a committed one is skipped, so restarts neither
-lose nor double-count rows. No watermark is set, because links of any
+Every sink is a ``foreachBatch`` step that stores its rows by the micro-batch
+id: a batch replayed after a failure replaces what its first attempt wrote and
+nothing else, so restarts neither lose nor double-count rows. Given the same
+``root`` again, a job reads only the files that are new. No watermark is set, because links of any
 lateness must still count; the stateful operators keep their state in the
 checkpoint's state store.
 """
@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from chainprice.jobs.items import SERIES_MONTH
 from chainprice.operators.validate import link_problem
 from chainprice.plans.incremental import MaintainedIndex
 from chainprice.plans.panel import CurrentValuePanel
-from chainprice.sources.store import rewrite_partitions
+from chainprice.sources.store import StepTable
 from chainprice.sources.tables import work_path
 
 
@@ -74,87 +75,63 @@ def stream_arrivals(spark: SparkSession, stream: DataFrame, path: str, checkpoin
 
     The count is a streaming aggregation whose running totals live in the
     state store; in update mode each micro-batch emits the new totals of the
-    days it touched, which replace the stored ones. Replaying a batch writes
+    days it touched, and the last stored totals of a day count. Replaying a batch writes
     the same totals again.
     """
     counts = stream.groupBy("country", F.to_date("published_at").alias("published_date")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    staged_cols = ["country", "published_date", "rows", "published_month"]
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("published_month", F.date_format("published_date", "yyyy-MM"))
-
-        def merge(old: DataFrame | None, new: DataFrame) -> DataFrame:
-            if old is None:
-                return new.select(*staged_cols)
-            kept = old.join(new.select("country", "published_date"), ["country", "published_date"], "left_anti")
-            return kept.select(*staged_cols).unionByName(new.select(*staged_cols))
-
-        rewrite_partitions(spark, path, updates.select(*staged_cols), "published_month", merge)
-
-    _run(counts, sink, checkpoint, "update")
-    return spark.read.parquet(path).select("country", F.col("published_date").cast("date"), "rows")
+    table = StepTable(spark, path, T.StructType.fromDDL("country string, published_date date, rows bigint"))
+    _run(counts, lambda batch, batch_id: table.write(batch_id, batch), checkpoint, "update")
+    return table.newest(["country", "published_date"])
 
 
 def stream_quarantine(spark: SparkSession, stream: DataFrame, path: str, checkpoint: str) -> DataFrame:
-    """Validate streamed links into a clean table and a quarantine table; return the quarantined rows.
+    """Store streamed links with the reason each bad one is set aside; return the bad ones.
 
-    Each micro-batch is written once, partitioned by status and batch id;
-    a replay overwrites its own partitions.
+    Rows without a reason are the clean table. Each micro-batch is stored once;
+    a replay replaces its own rows.
     """
-    columns = stream.columns
+    checked = T.StructType([*stream.schema, T.StructField("reason", T.StringType())])
+    table = StepTable(spark, path, checked)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        checked = batch.withColumn("reason", link_problem(["year", "month"]))
-        staged = checked.withColumn(
-            "status", F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
-        ).withColumn("batch", F.lit(batch_id))
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("status", "batch")
-            .parquet(path)
-        )
+        table.write(batch_id, batch.withColumn("reason", link_problem(["year", "month"])))
 
     _run(stream, sink, checkpoint)
-    return spark.read.parquet(f"{path}/status=quarantine").select(*columns, "reason")
+    return table.read().where(F.col("reason").isNotNull()).drop("step")
 
 
 def _folder_stream(spark: SparkSession, folder: str) -> DataFrame:
     return link_stream(spark, f"{folder.rstrip('/')}/item_links.parquet")
 
 
-def quarter_index_stream(spark: SparkSession, folder: str) -> DataFrame:
+def _folders(spark: SparkSession, root: str | None, name: str) -> tuple[str, str]:
+    """Where a job keeps its table and its checkpoint: under ``root``, or in new folders."""
+    root = root or work_path(spark, name)
+    return f"{root}/table", f"{root}/checkpoint"
+
+
+def quarter_index_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Per-variety quarter index kept current from the item link feed read as a stream."""
-    return stream_index(
-        spark, _folder_stream(spark, folder), "quarter", work_path(spark, "quarter_stream"), work_path(spark, "quarter_stream_checkpoint")
-    )
+    return stream_index(spark, _folder_stream(spark, folder), "quarter", *_folders(spark, root, "quarter_stream"))
 
 
-def ytd_index_stream(spark: SparkSession, folder: str) -> DataFrame:
+def ytd_index_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Per-variety year-to-date index kept current from the item link feed read as a stream."""
-    return stream_index(
-        spark, _folder_stream(spark, folder), "ytd", work_path(spark, "ytd_stream"), work_path(spark, "ytd_stream_checkpoint")
-    )
+    return stream_index(spark, _folder_stream(spark, folder), "ytd", *_folders(spark, root, "ytd_stream"))
 
 
-def latest_links_stream(spark: SparkSession, folder: str) -> DataFrame:
+def latest_links_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Current-value panel of item links upserted from the feed read as a stream."""
-    return stream_latest_links(
-        spark, _folder_stream(spark, folder), work_path(spark, "latest_stream"), work_path(spark, "latest_stream_checkpoint")
-    )
+    return stream_latest_links(spark, _folder_stream(spark, folder), *_folders(spark, root, "latest_stream"))
 
 
-def link_arrivals_stream(spark: SparkSession, folder: str) -> DataFrame:
+def link_arrivals_stream(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Arrivals per country and publication day, counted as the feed streams in."""
-    return stream_arrivals(
-        spark, _folder_stream(spark, folder), work_path(spark, "arrivals"), work_path(spark, "arrivals_checkpoint")
-    )
+    return stream_arrivals(spark, _folder_stream(spark, folder), *_folders(spark, root, "arrivals"))
 
 
-def stream_quarantine_links(spark: SparkSession, folder: str) -> DataFrame:
+def stream_quarantine_links(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Bad item links set aside, with their reason, as the feed streams in."""
-    return stream_quarantine(
-        spark, _folder_stream(spark, folder), work_path(spark, "stream_checked"), work_path(spark, "stream_checked_checkpoint")
-    )
+    return stream_quarantine(spark, _folder_stream(spark, folder), *_folders(spark, root, "stream_checked"))

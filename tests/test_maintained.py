@@ -75,6 +75,35 @@ def test_resume_reruns_an_unfinished_step(spark, tmp_path):
     same(index.result(), indices.quarter_index(links, keys=("country", "item")))
 
 
+@pytest.mark.parametrize("table", ["links", "result"])
+def test_a_stop_at_any_write_loses_nothing(spark, tmp_path, table):
+    links = feed(spark)
+    index = MaintainedIndex(spark, str(tmp_path / "q"), "quarter")
+    first, second, *rest = index.pending(links)
+    index.apply(links, [first])
+    before = rows(index.result())
+    # The step for the second day stops inside a write: its folder has no rows yet, or wrong ones.
+    index.ledger.begin(second, [second])
+    number = index.ledger.number(second)
+    if table == "result":
+        index.write_step(links.where(index.batch_of() == F.lit(second)), second)
+    links.limit(1).write.parquet(f"{index.root}/{table}/step={number}/half")
+    assert rows(index.result()) == before
+    index.resume(links)
+    for b in index.pending(links):
+        index.apply(links, [b])
+    same(index.result(), indices.quarter_index(links, keys=("country", "item")))
+
+
+def test_an_empty_feed_gives_empty_tables(spark, tmp_path):
+    none = feed(spark).limit(0)
+    for kind in ("quarter", "ytd"):
+        index = MaintainedIndex(spark, str(tmp_path / kind), kind)
+        assert index.pending(none) == [] and index.result().count() == 0
+    panel = CurrentValuePanel(spark, str(tmp_path / "panel"), ("country", "item", "year", "month"))
+    assert panel.table().count() == 0
+
+
 def test_panel_matches_latest_links(spark, tmp_path):
     links = feed(spark)
     panel = CurrentValuePanel(spark, str(tmp_path / "panel"), ("country", "item", "year", "month"))
