@@ -3,8 +3,8 @@
 All are grouped aggregates, joins and windows over bounded partitions (a
 series' months or a country's months), so they scale with the number of
 series; the one model fit (k-means) is Spark ML's distributed estimator.
-Links outside the plausible ratio range (0, 10), NaN or null are left out of
-every estimate, since a percentage or a gap would dominate any statistic.
+Links that were sent as percentages are turned into ratios first, where series
+are compared with each other. Null and NaN links have no value.
 """
 
 from __future__ import annotations
@@ -34,6 +34,17 @@ def usable(df: DataFrame, value: str = "index") -> DataFrame:
     )
 
 
+def as_ratios(df: DataFrame, value: str = "index") -> DataFrame:
+    """Rows with a known period and a positive link; links sent as percentages become ratios."""
+    v = F.col(value)
+    ratio = F.when(v >= RATIO_HIGH, v / 100).otherwise(v)
+    return df.where(_known_month() & ~F.isnan(v) & (v > 0)).withColumn(value, ratio)
+
+
+def _known_month() -> Column:
+    return F.col("year").isNotNull() & F.col("month").between(1, 12)
+
+
 def _period(year: str = "year", month: str = "month") -> Column:
     return F.col(year) * 12 + F.col(month) - 1
 
@@ -50,7 +61,7 @@ def seasonal_factors(spark: SparkSession, folder: str) -> DataFrame:
     levels chain links from the preceding December. Output: country, year,
     month, link, seasonal_factor, adjusted_link, level, adjusted_level.
     """
-    links = usable(price_links(spark, folder)).groupBy("country", "year", "month").agg(F.avg("index").alias("link"))
+    links = as_ratios(price_links(spark, folder)).groupBy("country", "year", "month").agg(F.avg("index").alias("link"))
     logs = links.withColumn("_l", F.log("link"))
     by_month = logs.groupBy("country", "month").agg(F.avg("_l").alias("_m"))
     overall = by_month.groupBy("country").agg(F.avg("_m").alias("_all"))
@@ -84,41 +95,33 @@ def link_forecast(
 ) -> DataFrame:
     """Forecast each variety's links over a twelve-month holdout from earlier values only.
 
-    The forecast is the series' median link plus a month-of-year effect
-    pooled over all series of the same country and product class (the
-    median deviation from their own medians in that calendar month). Medians
-    resist the feed's sharp jumps and percentage-coded series; pooling gives
-    the seasonal effect enough data where one series' history is short.
+    The forecast is the series' median link times a month-of-year effect: the
+    median ratio of links to their own series' median in that calendar month,
+    over all series of the same country and product class. So each series keeps
+    its own scale, also one that is sent as percentages. Medians resist sharp
+    jumps, and pooling gives the effect enough data where a history is short.
     Series need at least 24 values before the holdout and one inside it.
     """
     start = holdout_start[0] * 12 + holdout_start[1] - 1
-    cur = usable(current_links(item_links(spark, folder)).join(_item_classes(spark, folder), list(SERIES), "left"))
-    cur = cur.withColumn("_p", _period())
-    train = cur.where(F.col("_p") < start)
-    test = cur.where((F.col("_p") >= start) & (F.col("_p") < start + months))
-    base = train.groupBy(*SERIES).agg(
+    cur = current_links(item_links(spark, folder)).where(_known_month() & F.col("index").isNotNull() & ~F.isnan("index"))
+    cur = cur.withColumns({"_p": _period(), "item_class": F.substring_index("item", "-", 1)})
+    base = cur.where(F.col("_p") < start).groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("_n"), F.percentile_approx("index", 0.5, 10000).alias("_base")
-    ).where(F.col("_n") >= MIN_HISTORY)
-    dev = train.join(base, list(SERIES)).withColumn("_d", F.col("index") - F.col("_base"))
-    season = dev.groupBy("country", "item_class", "month").agg(
-        F.percentile_approx("_d", 0.5, 10000).alias("_effect")
     )
-    cells = test.join(base, list(SERIES)).join(season, ["country", "item_class", "month"], "left")
-    return cells.select(
+    placed = cur.join(base.where(F.col("_n") >= MIN_HISTORY), list(SERIES))
+    season = placed.where((F.col("_p") < start) & (F.col("_base") > 0)).groupBy("country", "item_class", "month").agg(
+        F.percentile_approx(F.col("index") / F.col("_base"), 0.5, 10000).alias("_effect")
+    )
+    cells = placed.where((F.col("_p") >= start) & (F.col("_p") < start + months))
+    return cells.join(season, ["country", "item_class", "month"], "left").select(
         "country",
         "item",
         "year",
         "month",
-        (F.col("_base") + F.coalesce(F.col("_effect"), F.lit(0.0))).alias("forecast"),
+        (F.col("_base") * F.coalesce(F.col("_effect"), F.lit(1.0))).alias("forecast"),
     )
 
 
-def _item_classes(spark: SparkSession, folder: str) -> DataFrame:
-    """The product class of each variety series (its most frequent non-null class)."""
-    links = item_links(spark, folder).where(F.col("item_class").isNotNull())
-    return links.groupBy(*SERIES).agg(F.mode("item_class").alias("item_class"))
-
-
 # ---------------------------------------------------------------- clustering
 
 
@@ -126,9 +129,9 @@ def series_features(links: DataFrame) -> DataFrame:
     """Per variety series: trend (mean log link), volatility (its standard deviation), seasonality.
 
     Seasonality is the standard deviation of the series' twelve calendar-month
-    mean log links. Computed from current, plausible links.
+    mean log links. Computed from current links.
     """
-    logs = usable(current_links(links)).withColumn("_l", F.log("index"))
+    logs = as_ratios(current_links(links)).withColumn("_l", F.log("index"))
     stats = logs.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("months"), F.avg("_l").alias("trend"), F.stddev_samp("_l").alias("volatility")
     )
@@ -146,7 +149,7 @@ def series_clusters(spark: SparkSession, folder: str, k: int = 6, seed: int = 7)
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = series_features(item_links(spark, folder)).where(F.col("months") >= 12)
+    feats = series_features(item_links(spark, folder))
     assembled = VectorAssembler(inputCols=["trend", "volatility", "seasonality"], outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="_x", predictionCol="cluster").fit(scaled)
@@ -172,13 +175,13 @@ def link_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     links = item_links(spark, folder)
     hist = usable(current_links(links)).withColumn("_l", F.log("index"))
     med = hist.groupBy(*SERIES).agg(F.percentile_approx("_l", 0.5, 10000).alias("_med"))
-    mad = (
-        hist.join(med, list(SERIES))
-        .withColumn("_ad", F.abs(F.col("_l") - F.col("_med")))
-        .groupBy(*SERIES)
-        .agg(F.percentile_approx("_ad", 0.5, 10000).alias("_mad"))
+    apart = hist.join(med, list(SERIES)).withColumn("_ad", F.abs(F.col("_l") - F.col("_med")))
+    median_apart = F.percentile_approx(F.when(F.col("_ad") > 0, F.col("_ad")), 0.5, 10000)
+    mad = apart.groupBy(*SERIES).agg(F.first("_med").alias("_med"), F.percentile_approx("_ad", 0.5, 10000).alias("_own"))
+    # A series that hardly ever changes is measured by its country's deviations.
+    scale = mad.join(apart.groupBy("country").agg(median_apart.alias("_common")), "country").select(
+        *SERIES, "_med", F.when(F.col("_own") > 0, F.col("_own")).otherwise(F.col("_common")).alias("_mad")
     )
-    scale = med.join(mad, list(SERIES))
     v = F.col("index")
     plausible = v.isNotNull() & ~F.isnan(v) & (v > RATIO_LOW) & (v < RATIO_HIGH)
     scored = links.join(scale, list(SERIES), "left").withColumn(

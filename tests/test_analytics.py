@@ -15,7 +15,8 @@ def folder(data_root):
 
 def test_forecast_beats_seasonal_naive(spark, folder):
     fc = analytics.link_forecast(spark, folder)
-    cur = analytics.usable(items.current_links(items.item_links(spark, folder))).select(
+    valued = "year IS NOT NULL AND month BETWEEN 1 AND 12 AND index IS NOT NULL AND NOT isnan(index)"
+    cur = items.current_links(items.item_links(spark, folder)).where(valued).select(
         "country", "item", "year", "month", "index"
     )
     naive = cur.select("country", "item", (F.col("year") + 1).alias("year"), "month", F.col("index").alias("naive"))
@@ -29,7 +30,10 @@ def test_forecast_beats_seasonal_naive(spark, folder):
     ).first()
     assert r["n"] == fc.count() > 0
     assert r["mae"] <= 0.95 * r["naive_mae"]
-    assert fc.where((F.col("year") * 12 + F.col("month")) < 2025 * 12 + 12).count() == 0
+    held_out = F.col("year") * 12 + F.col("month") >= 2025 * 12 + 12
+    long = cur.where(~held_out).groupBy("country", "item").count().where("count >= 24")
+    expected = cur.where(held_out).join(long, ["country", "item"], "left_semi").select("country", "item", "year", "month")
+    assert fc.select(*expected.columns).exceptAll(expected).count() == expected.exceptAll(fc.select(*expected.columns)).count() == 0
 
 
 def test_seasonal_factors_multiply_to_one(spark, folder):
@@ -51,6 +55,9 @@ def test_clusters_cover_series(spark, folder):
     assert clusters.where(F.col("cluster").isNull()).count() == 0
     assert clusters.select("cluster").distinct().count() <= 6
     assert clusters.groupBy("country", "item").count().where("count > 1").count() == 0
+    links = items.current_links(items.item_links(spark, folder))
+    positive = links.where("year IS NOT NULL AND month BETWEEN 1 AND 12 AND index > 0 AND NOT isnan(index)")
+    assert clusters.count() == positive.select("country", "item").distinct().count()
 
 
 def test_headline_is_geometric_mean(spark, folder):
