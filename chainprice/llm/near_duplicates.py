@@ -12,8 +12,10 @@ until a bucket is one group or the pairs left are few enough to compare them
 all. So a bucket of many copies costs one comparison per copy, and no pair in a
 bucket is left out.
 
-With 32 bands of 5 minima, two documents of similarity 0.8 miss each other in
-all buckets about three times in a million, and more similar ones far less.
+With 64 bands of 8 minima, two documents of similarity 0.8 miss each other in
+all buckets about eight times in a million, and more similar ones far less.
+Documents that only share a passage, at a similarity of 0.3, meet in one pair of
+250.
 """
 
 from __future__ import annotations
@@ -30,10 +32,10 @@ from chainprice.llm.words import SPACED, mix, sequence_hashes, slices, word_hash
 from chainprice.operators.components import component_labels
 from chainprice.sources.tables import work_root
 
-BANDS, ROWS = 32, 5
+BANDS, ROWS = 64, 8
 BINS = BANDS * ROWS
 #: Candidate pairs per document up to which all pairs left in the buckets are compared at once.
-PAIRS_PER_DOCUMENT = 4
+PAIRS_PER_DOCUMENT = 512
 
 _EDGES = np.array([i * 2**64 // BINS for i in range(BINS)], np.uint64)
 _COLUMNS = np.arange(BINS, dtype=np.uint64)
@@ -156,14 +158,16 @@ def near_duplicate_groups(
     n_nodes = members.select("node").distinct().count()
     links = None
     while True:
-        stars = members.groupBy("key").agg(
-            F.min(F.struct("node", "component", "n")).alias("centre"),
-            F.min("component").alias("least"),
-            F.max("component").alias("most"),
-            F.count(F.lit(1)).alias("size"),
+        groups = members.groupBy("key", "component").agg(
+            F.count(F.lit(1)).alias("size"), F.min(F.struct("node", "n")).alias("first")
         )
-        stars = stars.where("least != most").select("key", "centre", "size").checkpoint()
-        pairs_left = stars.agg(F.sum(F.col("size") * (F.col("size") - 1) / 2)).first()[0] or 0
+        stars = groups.groupBy("key").agg(
+            F.min(F.struct("first.node", "component", "first.n")).alias("centre"),
+            (F.sum("size") * F.sum("size") - F.sum(F.col("size") * F.col("size"))).alias("apart"),
+        )
+        stars = stars.where("apart > 0").checkpoint()
+        # Pairs from different groups; those of one group need no comparison.
+        pairs_left = (stars.agg(F.sum("apart")).first()[0] or 0) / 2
         if not pairs_left:
             break
         members = members.join(stars, "key")
