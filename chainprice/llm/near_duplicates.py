@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainprice.llm.words import SPACED, mix, sequence_hashes, slices, word_hashes
@@ -147,8 +147,10 @@ def near_duplicate_groups(
     nodes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"))
     firsts = signed.join(nodes.select(F.col("node").alias("row")), "row")
     buckets = firsts.select(F.col("row").alias("node"), F.col("n_shingles").alias("n"), F.explode("keys").alias("key"))
-    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select("key")
-    members = buckets.join(shared, "key").withColumn("component", F.col("node")).checkpoint()
+    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    members = buckets.join(shared, "key").withColumn("component", F.col("node"))
+    # A node has at most BANDS rows. Its rank is low if it meets many others: copies meet their original most often.
+    members = members.withColumn("rank", -F.sum("size").over(Window.partitionBy("node"))).drop("size").checkpoint()
 
     wanted = members.select(F.col("node").alias("row")).distinct().join(firsts, "row")
     wanted = wanted.select(F.col("row").alias("node"), F.col("doc_id").alias("id"), "text_hash")
@@ -159,10 +161,10 @@ def near_duplicate_groups(
     links = None
     while True:
         groups = members.groupBy("key", "component").agg(
-            F.count(F.lit(1)).alias("size"), F.min(F.struct("node", "n")).alias("first")
+            F.count(F.lit(1)).alias("size"), F.min(F.struct("rank", "node", "n")).alias("first")
         )
         stars = groups.groupBy("key").agg(
-            F.min(F.struct("first.node", "component", "first.n")).alias("centre"),
+            F.min(F.struct("first.rank", "first.node", "component", "first.n")).alias("centre"),
             (F.sum("size") * F.sum("size") - F.sum(F.col("size") * F.col("size"))).alias("apart"),
         )
         stars = stars.where("apart > 0").checkpoint()
@@ -188,7 +190,7 @@ def near_duplicate_groups(
         labels = component_labels(links)
         members = (
             members.where("node != centre.node")
-            .select("key", "node", "n")
+            .select("key", "node", "n", "rank")
             .join(labels, "node", "left")
             .withColumn("component", F.coalesce("component", "node"))
             .checkpoint()
