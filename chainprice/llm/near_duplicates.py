@@ -8,9 +8,12 @@ into bands. Documents that agree in a band share a bucket.
 A bucket gives a star of candidates: each member with the bucket's centre. Links
 are confirmed on the full shingle sets. Members that are already in the centre's
 group need no further comparison. The others are compared with the next centre,
-until a bucket is one group or the pairs left are few enough to compare them
-all. So a bucket of many copies costs one comparison per copy, and no pair in a
-bucket is left out.
+until a bucket is one group, the pairs left are few, or another centre would
+hardly lessen them. Then all pairs left are compared. Those of a wide bucket, as
+of thousands of texts that are all just too different, never become rows: its
+members are dealt into blocks, each task compares the sketches of two blocks, and
+only pairs that may be similar enough come out of it. So a bucket of many copies
+costs one comparison per copy, and no pair in a bucket is left out.
 
 With 64 bands of 8 minima, two documents of similarity 0.8 miss each other in
 all buckets about eight times in a million, and more similar ones far less.
@@ -36,6 +39,10 @@ BANDS, ROWS = 64, 8
 BINS = BANDS * ROWS
 #: Candidate pairs per document up to which all pairs left in the buckets are compared at once.
 PAIRS_PER_DOCUMENT = 512
+#: Members up to which a bucket's pairs are listed; wider buckets are compared in blocks of about BLOCK members.
+NARROW, BLOCK = 32, 512
+#: Shingles in a sketch. A set of fewer is compared exactly, a larger one with a margin of five deviations.
+SKETCH = 1024
 
 _EDGES = np.array([i * 2**64 // BINS for i in range(BINS)], np.uint64)
 _COLUMNS = np.arange(BINS, dtype=np.uint64)
@@ -123,6 +130,62 @@ def _links(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> Da
     return pairs.join(one, "u").join(other, "v").select("u", "v", "text_u", "text_v").mapInArrow(confirm, "u bigint, v bigint")
 
 
+def _shared_counts(sketches: list[np.ndarray]) -> np.ndarray:
+    """How many values each two sketches share."""
+    _, column, count = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sketches)), [len(x) for x in sketches])
+    common = count > 1
+    owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    shared = np.zeros((len(sketches), len(sketches)), np.float32)
+    for start in range(0, int(common.sum()), 4096):
+        held = slice(*np.searchsorted(column, [start, start + 4096]))
+        present = np.zeros((len(sketches), 4096), np.float32)
+        present[owner[held], column[held] - start] = 1
+        shared += present @ present.T
+    return shared
+
+
+def _compare_blocks(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The pairs (u, v) of each bucket, from different groups, whose sketches are similar enough.
+
+    ``members`` has the bucket's key and size and a member's node and component.
+    A sketch is made of a set's least hashes, of which 32 bits are kept.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            least = [(x[:SKETCH] >> np.uint64(32)).astype(np.uint32) for x in shingle_sets(batch.column("text"), shingle)]
+            yield pa.record_batch({"node": batch.column("node"), "sketch": pa.array([x.tobytes() for x in least], pa.binary())})
+
+    # Similar sets share this part of all their values, or this many of two sketches of larger sets.
+    part, share = percent / (100 + percent), percent / 100
+    enough = SKETCH * share - 5 * (SKETCH * share * (1 - share)) ** 0.5
+
+    def compare(table: pa.Table) -> pa.Table:
+        node, component, own = (table.column(x).to_numpy() for x in ("node", "component", "own"))
+        sketches = [np.frombuffer(x, np.uint32) for x in table.column("sketch").to_pylist()]
+        size = np.array([len(x) for x in sketches])
+        whole = size < SKETCH
+        # Two hashes of a set may agree in 32 bits, so one less is enough.
+        need = np.where(whole[:, None] & whole, part * (size[:, None] + size) - 1, enough)
+        alike = (_shared_counts(sketches) >= need) & (component[:, None] != component) & (node[:, None] < node)
+        if own.min() != own.max():
+            alike &= own[:, None] != own
+        u, v = np.nonzero(alike)
+        return pa.table({"u": node[u], "v": node[v]})
+
+    sketches = members.select("node").distinct().join(texts, "node").select("node", "text")
+    sketches = sketches.mapInArrow(sketch, "node bigint, sketch binary")
+    blocks = F.ceil(F.col("size") / BLOCK)
+    placed = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))).join(sketches, "node")
+    placed = placed.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+    placed = placed.select("key", "low", "high", "own", "node", "component", "sketch")
+    return placed.groupBy("key", "low", "high").applyInArrow(compare, "u bigint, v bigint")
+
+
 def near_duplicate_groups(
     docs: DataFrame, shingle: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -158,13 +221,14 @@ def near_duplicate_groups(
     texts = rows.join(wanted, same).select("node", "text").dropDuplicates(["node"]).checkpoint()
 
     n_nodes = members.select("node").distinct().count()
-    links = None
+    links, pairs_before = None, float("inf")
     while True:
         groups = members.groupBy("key", "component").agg(
             F.count(F.lit(1)).alias("size"), F.min(F.struct("rank", "node", "n")).alias("first")
         )
         stars = groups.groupBy("key").agg(
             F.min(F.struct("first.rank", "first.node", "component", "first.n")).alias("centre"),
+            F.sum("size").alias("size"),
             (F.sum("size") * F.sum("size") - F.sum(F.col("size") * F.col("size"))).alias("apart"),
         )
         stars = stars.where("apart > 0").checkpoint()
@@ -173,15 +237,21 @@ def near_duplicate_groups(
         if not pairs_left:
             break
         members = members.join(stars, "key")
-        last = pairs_left <= PAIRS_PER_DOCUMENT * n_nodes
+        last = pairs_left <= PAIRS_PER_DOCUMENT * n_nodes or 2 * pairs_left > pairs_before
+        pairs_before = pairs_left
         if last:
-            other = members.select("key", F.struct("node", "component", "n").alias("other"))
-            pairs = members.drop("centre").join(other, "key").where("other.node < node")
+            narrow = members.where(F.col("size") <= NARROW)
+            other = narrow.select("key", F.struct("node", "component", "n").alias("other"))
+            pairs = narrow.drop("centre").join(other, "key").where("other.node < node")
         else:
             pairs = members.withColumn("other", F.col("centre"))
         alike = 100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n")
         pairs = pairs.where((F.col("component") != F.col("other.component")) & alike)
-        pairs = pairs.select(F.col("other.node").alias("u"), F.col("node").alias("v")).distinct()
+        pairs = pairs.select(F.col("other.node").alias("u"), F.col("node").alias("v"))
+        if last:
+            wide = members.where(F.col("size") > NARROW)
+            pairs = pairs.unionByName(_compare_blocks(wide, texts, shingle, percent))
+        pairs = pairs.distinct()
         found = _links(pairs, texts, shingle, percent).checkpoint()
         links = found if links is None else links.unionByName(found)
         if last:
