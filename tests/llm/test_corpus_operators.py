@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pytest
 
+from chainprice.llm import near_duplicates
 from chainprice.llm.chat import ChatTemplate, format_conversations, read_conversations
 from chainprice.llm.contamination import find_passages
 from chainprice.llm.mixing import mix_sources
@@ -66,7 +67,8 @@ def test_ablations_count_what_only_one_rule_rejects(docs):
     assert all(r.n_failed == 0 for r in ablations(quality_verdicts(docs.limit(0)), "v1").collect())
 
 
-def test_near_duplicates_equal_brute_force(docs, texts):
+def near_duplicates_by_hand(texts):
+    """doc_id, number of shingles and least doc_id of the group, from comparing all pairs."""
     sets = []
     for _, text, _ in texts:
         words = WORD.findall(lower(text))
@@ -78,12 +80,34 @@ def test_near_duplicates_equal_brute_force(docs, texts):
                 group = [group[j] if g == group[i] else g for g in group]
     ids = [r[0] for r in texts]
     least = {g: min((i for i, h in zip(ids, group) if h == g and i is not None), default=None) for g in set(group)}
-    expected = sorted(((i, len(s), least[g]) for i, s, g in zip(ids, sets, group)), key=repr)
+    return sorted(((i, len(s), least[g]) for i, s, g in zip(ids, sets, group)), key=repr)
+
+
+def test_near_duplicates_equal_brute_force(docs, texts):
+    expected = near_duplicates_by_hand(texts)
     found = near_duplicate_groups(docs, shingle=4).collect()
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=repr) == expected
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("block", [16, 512])
+def test_wide_buckets_of_near_duplicates_lose_no_link(spark, monkeypatch, block):
+    # Made-up texts around one original that isn't among them: many pairs are just under the limit, some above it.
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    draw = random.Random(5)
+    original = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(120):
+        words = list(original)
+        for at in draw.sample(range(200), draw.choice([2, 4, 6, 8])):
+            words[at] = f"x{i}_{at}"
+        texts.append((i, " ".join(words), "a"))
+    expected = near_duplicates_by_hand(texts)
+    assert 1 < len({least for _, _, least in expected}) < 120
+    found = near_duplicate_groups(spark.createDataFrame(texts, SCHEMA), shingle=4).collect()
+    assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=repr) == expected
+
+
 def test_repeats_equal_brute_force(docs, texts):
     data = [(float("inf") if i is None else i, (t or "").encode()) for i, t, _ in texts]
     expected = []
