@@ -44,17 +44,6 @@ def monthly_links(
     return df.groupBy(*keys, year, month).agg(agg(value).alias(value))
 
 
-def latest_value(published_at: ColumnOrName, value: ColumnOrName) -> Column:
-    """The (published_at, value) struct of the latest release in a group.
-
-    Structs compare field by field with null lowest and NaN above every
-    number, so the maximum picks the greatest time and, among rows tied at
-    that time, the largest non-null value (NaN above numbers, null only when
-    all are null). One aggregate, combined map-side.
-    """
-    return F.max(F.struct(_c(published_at).alias("published_at"), _c(value).alias("value")))
-
-
 def latest_links(
     df: DataFrame,
     keys: Sequence[str] = ("country", "item", "year", "month"),
@@ -62,12 +51,21 @@ def latest_links(
     published_at: str = "published_at",
     count_as: str | None = "publications",
 ) -> DataFrame:
-    """Current value per key: the latest publication, ties resolved by the largest value."""
-    aggs = [latest_value(published_at, value).alias("_latest")]
-    if count_as:
-        aggs.append(F.count(F.lit(1)).alias(count_as))
-    out = df.groupBy(*keys).agg(*aggs)
-    cols = [*keys, F.col("_latest.value").alias(value), F.col("_latest.published_at").alias(published_at)]
+    """Current value per key: the latest publication, ties resolved by the largest value.
+
+    NaN counts as larger than any number, and a publication without a time as
+    the earliest. Rows of one publication are reduced first, then publications.
+    Each step aggregates plain values, which Spark hashes and combines before
+    the shuffle; a maximum over structs would have to sort the rows.
+    """
+    releases = df.groupBy(*keys, F.col(published_at).alias("_at")).agg(
+        F.max(value).alias("_value"), F.count(F.lit(1)).alias("_rows")
+    )
+    undated = F.max("_at").isNull()
+    aggs = [
+        F.when(undated, F.max("_value")).otherwise(F.max_by("_value", "_at")).alias(value),
+        F.max("_at").alias(published_at),
+    ]
     if count_as:
-        cols.append(F.col(count_as))
-    return out.select(*cols)
+        aggs.append(F.sum("_rows").alias(count_as))
+    return releases.groupBy(*keys).agg(*aggs)
