@@ -86,6 +86,7 @@ def observed_month_pivot(
     The column set depends on the data: Spark first collects the distinct
     months (bounded by ``spark.sql.pivotMaxValues``), then pivots. Months
     outside 1..12 and a null month get columns of their own, named by their
-    value. Cells without an observation stay null.
+    value. Cells without a usable mean are 0, as a missing link is in both indices.
     """
-    return df.groupBy(*keys, year).pivot(month).agg(F.avg(value))
+    pivoted = df.groupBy(*keys, year).pivot(month).agg(F.avg(value))
+    return pivoted.na.fill(0.0, subset=pivoted.columns[len(keys) + 1 :])
