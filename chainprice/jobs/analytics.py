@@ -228,14 +228,18 @@ def _country_price_links(spark: SparkSession, folder: str) -> DataFrame:
     return usable(price_links(spark, folder)).groupBy("country", "year", "month").agg(F.avg("index").alias("price_link"))
 
 
-def exchange_rate_indicators(spark: SparkSession, folder: str) -> DataFrame:
+def exchange_rate_indicators(spark: SparkSession, folder: str, base: str = "QCU") -> DataFrame:
     """Monthly exchange-rate indicators per quoted currency, from rates, prices and trade together.
 
     Per currency and month: the average rate (home units per unit), its
     month-on-month link, the mean price link of the economies using the
-    currency, the real rate link (rate link times that price link), and the
-    month's exports and imports invoiced in the currency, converted to home
-    units at the average rate, with their balance.
+    currency, the real rate link against the base currency, and the month's
+    exports and imports invoiced in the currency, converted to home units at the
+    average rate, with their balance.
+
+    The real rate link is rate link times price link, over the same of the base
+    currency. So the home unit, whose prices are unknown, cancels out. It is null
+    in months for which either currency lacks a rate or price link.
     """
     quotes = load_table(spark, folder, "currency_rates")
     avg = monthly_averages(quotes).select("currency", "year", "month", "avg_unit_rate")
@@ -261,6 +265,9 @@ def exchange_rate_indicators(spark: SparkSession, folder: str) -> DataFrame:
     )
     exports = F.coalesce(F.col("_exp"), F.lit(0.0)) * F.col("avg_unit_rate")
     imports = F.coalesce(F.col("_imp"), F.lit(0.0)) * F.col("avg_unit_rate")
+    # A month has one row per currency, so this window's partitions stay small.
+    value = F.col("link") * F.col("price_link")
+    base_value = F.max(F.when(F.col("currency") == base.upper(), value)).over(Window.partitionBy("year", "month"))
     return out.select(
         "currency",
         "year",
@@ -268,64 +275,72 @@ def exchange_rate_indicators(spark: SparkSession, folder: str) -> DataFrame:
         "avg_unit_rate",
         F.col("link").alias("rate_link"),
         "price_link",
-        (F.col("link") * F.col("price_link")).alias("real_rate_link"),
+        (value / base_value).alias("real_rate_link"),
         exports.alias("exports_home"),
         imports.alias("imports_home"),
         (exports - imports).alias("balance_home"),
     )
 
 
+def partner_weights(trade: DataFrame) -> DataFrame:
+    """Each partner's weight in a country's trade: country, partner and weight, which sum to 1 per country.
+
+    ``trade`` holds current records. Values in different currencies can't be
+    added, so shares are taken within each currency of record and then averaged,
+    each currency counting by its number of records. Records without a partner,
+    value or currency have no part in it.
+    """
+    known = trade.where("partner IS NOT NULL AND currency IS NOT NULL AND abs(value) > 0")
+    flows = known.groupBy("country", F.upper("currency").alias("currency"), "partner").agg(
+        F.sum(F.abs("value")).alias("value"), F.count(F.lit(1)).alias("records")
+    )
+    of_currency, of_country = Window.partitionBy("country", "currency"), Window.partitionBy("country")
+    share = F.col("value") / F.sum("value").over(of_currency)
+    part = F.sum("records").over(of_currency) / F.sum("records").over(of_country)
+    shares = flows.select("country", "partner", share.alias("share"), part.alias("part"))
+    return shares.groupBy("country", "partner").agg(F.sum(F.col("share") * F.col("part")).alias("weight"))
+
+
 def real_effective_rate_index(spark: SparkSession, folder: str) -> DataFrame:
     """Trade-weighted real effective exchange rate of each reporting economy, monthly.
 
     For reporter c and partner p, both with quoted currencies, the bilateral
     real link is the month-on-month change of p's currency in units of c's
     (cross of the two home-unit averages) times p's price link over c's. The
-    effective link is the weighted geometric mean over partners, weights
-    being p's share of c's total current trade turnover; the index chains the
-    links from 1.0 in each reporter's first month. A rise means c's partners
-    became dearer in real terms, that is c depreciated in real terms.
-    Output: country, year, month, partners, reer_link, reer_index.
+    effective link is the geometric mean over the month's partners, weighted by
+    ``partner_weights``. A rise means c's partners became dearer in real terms,
+    that is c depreciated in real terms.
+
+    The index chains the links of consecutive months. After a month without a
+    link a new chain begins, since the change over the gap is unknown.
+    ``chain_start`` is the first month of a row's chain; the month before it is 1.
+    Output: country, year, month, partners, reer_link, chain_start, reer_index.
     """
     econ = load_table(spark, folder, "economies").select("country", F.upper("currency").alias("currency"))
-    avg = monthly_averages(load_table(spark, folder, "currency_rates")).select(
-        "currency", "year", "month", "avg_unit_rate"
-    )
-    w = Window.partitionBy("currency").orderBy("_p")
-    rate = avg.withColumn("_p", _period()).select(
-        "currency", "year", "month", "_p", F.log("avg_unit_rate").alias("_lr"),
-        (F.col("_p") - F.lag("_p").over(w)).alias("_step"),
-        (F.log("avg_unit_rate") - F.lag(F.log("avg_unit_rate")).over(w)).alias("_dlr"),
-    ).where(F.col("_step") == 1)
-    prices = _country_price_links(spark, folder).select(
-        "country", "year", "month", F.log("price_link").alias("_dlp")
-    )
-    country_moves = (
-        econ.join(rate, "currency").join(prices, ["country", "year", "month"]).select(
-            "country", "year", "month", "_dlr", "_dlp"
-        )
-    )
-    trade = current_trade(load_table(spark, folder, "trade_turnover")).where(
-        F.col("partner").isNotNull() & F.col("value").isNotNull()
-    )
-    weights = trade.groupBy("country", "partner").agg(F.sum(F.abs("value")).alias("_w"))
-    home = country_moves.select("country", "year", "month", F.col("_dlr").alias("_hr"), F.col("_dlp").alias("_hp"))
-    abroad = country_moves.select(
-        F.col("country").alias("partner"), "year", "month", F.col("_dlr").alias("_pr"), F.col("_dlp").alias("_pp")
-    )
-    bilateral = weights.join(home, "country").join(abroad, ["partner", "year", "month"]).where(
-        F.col("partner") != F.col("country")
+    rates = rate_links(load_table(spark, folder, "currency_rates"))
+    moves = (
+        _country_price_links(spark, folder)
+        .join(econ, "country")
+        .join(rates, ["currency", "year", "month"])
+        .select("country", "year", "month", (F.log("link") + F.log("price_link")).alias("move"))
     )
-    real = (F.col("_pr") - F.col("_hr")) + (F.col("_pp") - F.col("_hp"))
-    eff = bilateral.groupBy("country", "year", "month").agg(
-        (F.sum(F.col("_w") * real) / F.sum("_w")).alias("_l"), F.count(F.lit(1)).alias("partners")
+    weights = partner_weights(current_trade(load_table(spark, folder, "trade_turnover")))
+    abroad = moves.select(F.col("country").alias("partner"), "year", "month", F.col("move").alias("partner_move"))
+    pairs = weights.where("partner != country").join(moves, "country").join(abroad, ["partner", "year", "month"])
+    effective = pairs.groupBy("country", "year", "month").agg(
+        (F.sum(F.col("weight") * (F.col("partner_move") - F.col("move"))) / F.sum("weight")).alias("change"),
+        F.count(F.lit(1)).alias("partners"),
     )
-    chain = Window.partitionBy("country").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, 0)
-    return eff.select(
+    # Months of one unbroken chain differ from their rank by the same number.
+    months = Window.partitionBy("country").orderBy("year", "month")
+    effective = effective.withColumn("chain", F.col("year") * 12 + F.col("month") - F.row_number().over(months))
+    so_far = Window.partitionBy("country", "chain").orderBy("year", "month").rowsBetween(Window.unboundedPreceding, 0)
+    return effective.select(
         "country",
         "year",
         "month",
         "partners",
-        F.exp("_l").alias("reer_link"),
-        F.exp(F.sum("_l").over(chain)).alias("reer_index"),
+        F.exp("change").alias("reer_link"),
+        F.min(F.make_date("year", "month", F.lit(1))).over(so_far).alias("chain_start"),
+        F.exp(F.sum("change").over(so_far)).alias("reer_index"),
     )
