@@ -12,9 +12,11 @@ lie in any store. Documents are in ascending order of their id.
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -31,7 +33,7 @@ from chainprice.llm.words import slices
 STRIDE = 512
 #: Bytes of text in a block; a longer text has a block of its own.
 BLOCK_BYTES = 1 << 20
-#: Words whose ids a task remembers.
+#: Words whose ids a worker remembers.
 REMEMBERED = 1 << 20
 
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
@@ -112,7 +114,8 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.by_word = by_word
-        self.known: dict[str, list[int]] = {}
+        #: Ids as bytes, which join fast and cost the garbage collector nothing.
+        self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -124,14 +127,14 @@ class Encoder:
             return np.fromiter(itertools.chain.from_iterable(found), np.uint32), np.array([len(x) for x in found])
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [word for word in words if word not in self.known]
-        self.known.update(zip(new, self._ids(new)))
+        self.known.update(zip(new, (array("I", ids).tobytes() for ids in self._ids(new))))
         found = [self.known[word] for word in words]
-        sizes = np.array([len(x) for x in found], np.int64)
-        ids = np.fromiter(itertools.chain.from_iterable(found), np.uint32)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        ids = np.frombuffer(b"".join(found), np.uint32)
         uses = coded.indices.to_numpy()
         counts = sizes[uses]
         before = np.concatenate([[0], np.cumsum(counts)])
@@ -140,6 +143,12 @@ class Encoder:
         return out, np.diff(before[ends])
 
 
+@functools.lru_cache(maxsize=1)
+def _encoder(path: str, by_word: bool) -> Encoder:
+    """The encoder that a Python worker keeps from task to task, with the words it remembers."""
+    return Encoder(path, by_word)
+
+
 def write_tokens(
     docs: DataFrame,
     path: str,
@@ -156,7 +165,7 @@ def write_tokens(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = Encoder(tokenizer, by_word), TaskContext.get().partitionId(), 0
+        encoder, part, first = _encoder(tokenizer, by_word), TaskContext.get().partitionId(), 0
         for block, batch in enumerate(slices(batches, "text", BLOCK_BYTES)):
             ids, sizes = encoder(batch.column("text"))
             ends = np.cumsum(sizes)
