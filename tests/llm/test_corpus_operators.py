@@ -12,7 +12,7 @@ from chainprice.llm.chat import ChatTemplate, format_conversations, read_convers
 from chainprice.llm.contamination import find_passages
 from chainprice.llm.mixing import mix_sources
 from chainprice.llm.near_duplicates import near_duplicate_groups
-from chainprice.llm.passages import compact_windows, near_duplicate_passages
+from chainprice.llm.passages import common_passages, compact_windows, near_duplicate_passages
 from chainprice.llm.quality import ablations, quality_verdicts
 from chainprice.llm.repeats import remove_repeats
 from chainprice.llm.sharding import difference, shard_documents
@@ -128,6 +128,35 @@ def test_passages_find_the_shared_one(docs):
     assert all(r.similarity >= 0.8 and r.n_words >= 50 for r in found)
 
 
+def shingles(words):
+    return np.array([hash(tuple(words[i : i + 5])) for i in range(len(words) - 4)], np.int64).view(np.uint64)
+
+
+def similar_windows(a, b):
+    """Whether any 46 or more shingles of each, as many in both, are similar enough, from comparing all."""
+    for n in range(46, min(len(a), len(b)) + 1):
+        for one in (set(a[i : i + n]) for i in range(len(a) - n + 1)):
+            for j in range(len(b) - n + 1):
+                shared = len(one.intersection(b[j : j + n]))
+                if 100 * shared >= 80 * (2 * len(one) - shared):
+                    return True
+    return False
+
+
+@pytest.mark.parametrize("n", [50, 54, 60, 70, 80, 90])
+def test_passages_with_changed_words_equal_brute_force(n):
+    # Made-up words: a number for each, and others around the passage.
+    for changed in [[n // 2], [n // 3], [3], [n // 3, 2 * n // 3], [n // 4, n // 2, 3 * n // 4]]:
+        copy = [-i if i in changed else i for i in range(1, n + 1)]
+        a = shingles([*range(1000, 1004), *range(1, n + 1), *range(2000, 2004)])
+        b = shingles([*range(3000, 3006), *copy, *range(4000, 4002)])
+        found = list(common_passages(a, b, 80))
+        assert bool(found) == similar_windows(a.tolist(), b.tolist()), (n, changed)
+        for start, words, low, others, similarity in found:
+            one, other = set(a[start : start + words - 4].tolist()), set(b[low : low + others - 4].tolist())
+            assert words >= 50 and similarity == len(one & other) / len(one | other) >= 0.8
+
+
 def test_compact_windows_equal_brute_force():
     values = np.random.default_rng(3).permutation(np.arange(1, 301)).astype(np.uint64)
     expected = set()
