@@ -12,7 +12,7 @@ from chainprice.llm.chat import ChatTemplate, format_conversations, read_convers
 from chainprice.llm.contamination import find_passages
 from chainprice.llm.mixing import mix_sources
 from chainprice.llm.near_duplicates import near_duplicate_groups
-from chainprice.llm.passages import common_passages, compact_windows, near_duplicate_passages
+from chainprice.llm.passages import common_passages, common_runs, compact_windows, near_duplicate_passages
 from chainprice.llm.quality import ablations, quality_verdicts
 from chainprice.llm.repeats import remove_repeats
 from chainprice.llm.sharding import difference, shard_documents
@@ -152,9 +152,41 @@ def test_passages_with_changed_words_equal_brute_force(n):
         b = shingles([*range(3000, 3006), *copy, *range(4000, 4002)])
         found = list(common_passages(a, b, 80))
         assert bool(found) == similar_windows(a.tolist(), b.tolist()), (n, changed)
-        for start, words, low, others, similarity in found:
-            one, other = set(a[start : start + words - 4].tolist()), set(b[low : low + others - 4].tolist())
-            assert words >= 50 and similarity == len(one & other) / len(one | other) >= 0.8
+        for start, end, low, high, similarity in found:
+            one, other = set(a[start:end].tolist()), set(b[low:high].tolist())
+            assert end - start >= 46 and similarity == len(one & other) / len(one | other) >= 0.8
+
+
+def test_passages_survive_lines_that_a_text_repeats():
+    # Made-up words: a number for each. The middle of the passage also stands far before it.
+    passage, line, gap = [*range(1, 61)], [*range(21, 41)], [*range(100, 200)]
+    texts = {
+        "both": ([*line, *gap, *passage], [7000, *line, *range(300, 420), *passage]),
+        "one": ([*gap, *passage], [*line, *range(300, 420), *passage]),
+        "other": ([*line, *gap, *passage], [*range(300, 420), *passage]),
+    }
+    for a, b in texts.values():
+        found = list(common_passages(shingles(a), shingles(b), 80))
+        assert (len(a) - 60, len(a) - 4, len(b) - 60, len(b) - 4) in [x[:4] for x in found]
+    # A text that has the passage twice gives both.
+    found = list(common_passages(shingles([*passage, *gap, *passage]), shingles([*range(300, 420), *passage]), 80))
+    assert {x[0] for x in found} == {0, 160}
+    assert len(list(common_passages(shingles([1] * 90), shingles([1] * 70), 80))) == 1
+
+
+def test_common_runs_equal_brute_force():
+    draw = np.random.default_rng(6)
+    for kinds in (1, 2, 5, 30):
+        a, b = draw.integers(0, kinds, 40), draw.integers(0, kinds, 30)
+        expected = set()
+        for i in range(40):
+            for j in range(30):
+                if a[i] == b[j] and (i == 0 or j == 0 or a[i - 1] != b[j - 1]):
+                    n = 1
+                    while i + n < 40 and j + n < 30 and a[i + n] == b[j + n]:
+                        n += 1
+                    expected.add((i, j, n))
+        assert set(zip(*(x.tolist() for x in common_runs(a, b)))) == expected
 
 
 def test_compact_windows_equal_brute_force():
