@@ -65,8 +65,9 @@ def ask(
     questions: Callable[[dict], tuple[np.ndarray, np.ndarray]],
     kind: np.dtype,
     judge: Callable[[np.ndarray], np.ndarray],
+    name: str = "answers",
 ) -> DataFrame:
-    """Add the column answers, to be read with ``answers_of``.
+    """Add the column ``name``, to be read with ``answers_of``.
 
     ``questions`` gives a chunk's keys and what it asks about each, as a
     array of type ``kind``. ``judge`` gets everything asked in a bucket and returns an
@@ -97,15 +98,15 @@ def ask(
 
     sent = chunks.mapInArrow(send, "bucket bigint, chunk bigint, asked binary")
     judged = sent.groupBy("bucket").applyInArrow(answer, "chunk bigint, bucket bigint, answer binary")
-    answers = judged.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "answer")).alias("answers"))
+    answers = judged.groupBy("chunk").agg(F.collect_list(F.struct("bucket", "answer")).alias(name))
     return chunks.join(answers.checkpoint(), "chunk", "left")
 
 
-def answers_of(row: dict, keys: np.ndarray, buckets: int, kind: np.dtype) -> np.ndarray:
+def answers_of(row: dict, keys: np.ndarray, buckets: int, kind: np.dtype, name: str = "answers") -> np.ndarray:
     """The answers to a chunk's questions, in the order of its keys."""
     found = np.zeros(len(keys), kind)
     if len(keys):
         order = np.argsort((keys % np.uint64(buckets)).astype(np.int64), kind="stable")
-        parts = sorted(row["answers"], key=lambda x: x["bucket"])
+        parts = sorted(row[name], key=lambda x: x["bucket"])
         found[order] = np.frombuffer(b"".join(x["answer"] for x in parts), kind)
     return found

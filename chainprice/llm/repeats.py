@@ -8,12 +8,13 @@ that a string with this anchor can reach.
 
 1. Where an earlier document has the same anchor in the same surroundings, all
    strings around it repeat.
-2. Where surroundings differ, the suffixes that begin in them are sorted by
-   their first LENGTH bytes. Each interval of equal prefixes is a repeated string
-   with all its places; those outside its first document go.
+2. Where surroundings differ, each string with this anchor is looked up by its own
+   hash. It goes if an earlier document holds it too.
 
 Documents are stored in chunks. A chunk asks once about an anchor with the same
-surroundings, for the smallest doc_id that it holds there.
+surroundings, and once about a string, for the smallest doc_id that it holds
+there. So however many documents share a phrase in different sentences, their
+strings are dealt out evenly, and a string costs one question for each chunk.
 """
 
 from __future__ import annotations
@@ -24,15 +25,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from chainprice.llm.chunks import answers_of, ask, bucket_count, chunk_rows, pack_documents
 from chainprice.llm.words import mix, powers, text_bytes, word_table
 
 LENGTH = 50
 GRAM = 25
-#: Surroundings that are sorted at once, if no single anchor has more.
-SORTED = 1 << 16
+#: Buckets of strings for each bucket of anchors, which are fewer.
+STRING_BUCKETS = 8
 
 REMOVED, OPEN = 1, 2
 NO_ID = np.iinfo(np.int64).max
@@ -63,10 +63,13 @@ class Hashes:
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """For each anchor: its text, the first and last byte it can reach, its hash and that of its surroundings."""
+    """For each anchor: its text, the first and last byte it can reach, its hash and that of its surroundings.
+
+    Last, for each string of LENGTH bytes: the upper half of its anchor's hash, or 0 if it crosses the end of a text.
+    """
     none = np.empty(0, np.int64)
     if len(data) < LENGTH:
-        return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
+        return none, none, none, none.astype(np.uint64), none.astype(np.uint64), none.astype(np.uint32)
     hashes = Hashes(data)
     grams = (hashes.between(np.arange(len(data) - GRAM + 1), np.arange(GRAM, len(data) + 1)) >> np.uint64(32)).astype(np.uint32)
     width = LENGTH - GRAM + 1
@@ -79,7 +82,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     low = np.maximum(at - (LENGTH - GRAM), offsets[text])
     high = np.minimum(at + LENGTH, offsets[text + 1])
     around = mix(hashes.between(low, high) + (at - low).astype(np.uint64) * np.uint64(64) + (high - at).astype(np.uint64))
-    return text, low, high, hashes.between(at, at + GRAM), around
+    return text, low, high, hashes.between(at, at + GRAM), around, least
 
 
 class ChunkAnchors:
@@ -87,9 +90,9 @@ class ChunkAnchors:
 
     def __init__(self, row: dict) -> None:
         self.data, self.offsets = text_bytes(pa.array(row["texts"], pa.string()))
-        self.text, self.low, self.high, self.anchor, around = anchors(self.data, self.offsets)
-        ids = np.array([NO_ID if x is None else x for x in row["doc_ids"]], np.int64)
-        self.doc = ids[self.text]
+        self.text, self.low, self.high, self.anchor, around, self.least = anchors(self.data, self.offsets)
+        self.ids = np.array([NO_ID if x is None else x for x in row["doc_ids"]], np.int64)
+        self.doc = self.ids[self.text]
         keys = (self.anchor & np.uint64(0xFFFFFFFF00000000)) | (around >> np.uint64(32))
         order = np.lexsort((self.doc, keys))
         new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])[: len(order)]
@@ -120,30 +123,35 @@ def _judge(asked: np.ndarray) -> np.ndarray:
     return state
 
 
-def _equal_prefixes(rows: pa.Table) -> pa.RecordBatch:
-    """Parts of the surroundings that an earlier document holds too."""
-    data, offsets = text_bytes(rows.column("bytes").combine_chunks())
-    docs = rows.column("doc_id").to_numpy()
-    counts = np.diff(offsets) - LENGTH + 1
-    owner = np.repeat(np.arange(len(docs)), counts)
-    start = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
-    at = offsets[owner] + start
-    keys, doc = Hashes(data).between(at, at + LENGTH), docs[owner]
-    order = np.lexsort((doc, keys))
-    new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])
-    repeated = np.zeros(len(keys), bool)
-    repeated[order] = doc[order] > doc[order][np.flatnonzero(new)][np.cumsum(new) - 1]
-    hit = np.flatnonzero(repeated)
-    gap = np.concatenate([[True], (np.diff(hit) > 1) | (np.diff(owner[hit]) > 0)]) if len(hit) else np.empty(0, bool)
-    first, last = hit[gap], hit[np.append(gap[1:], True)] if len(hit) else hit
-    low = rows.column("low").to_numpy()[owner[first]]
-    return pa.record_batch(
-        {
-            "chunk": rows.column("chunk").combine_chunks().take(pa.array(owner[first])),
-            "start": pa.array(low + start[first], pa.int64()),
-            "end": pa.array(low + start[last] + LENGTH, pa.int64()),
-        }
-    )
+class OpenStrings:
+    """The strings of LENGTH bytes that have a chunk's open anchors, and what it asks about them."""
+
+    def __init__(self, found: ChunkAnchors, states: np.ndarray) -> None:
+        left = np.flatnonzero(states == OPEN)
+        count = found.high[left] - found.low[left] - LENGTH + 1
+        start = np.arange(count.sum()) + np.repeat(found.low[left] - np.cumsum(count) + count, count)
+        own = found.least[start] == np.repeat((found.anchor[left] >> np.uint64(32)).astype(np.uint32), count)
+        self.start = np.unique(start[own])
+        self.doc = found.ids[np.searchsorted(found.offsets, self.start, "right") - 1]
+        hashes = Hashes(found.data).between(self.start, self.start + LENGTH)
+        order = np.lexsort((self.doc, hashes))
+        new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])[: len(order)]
+        first = order[new]
+        self.question = np.empty(len(order), np.int64)
+        self.question[order] = np.cumsum(new) - 1
+        self.keys = hashes[first]
+        self.asked = np.empty(len(first), ASKED)
+        self.asked["key"], self.asked["doc"] = self.keys, self.doc[first]
+
+
+def _held_before(asked: np.ndarray) -> np.ndarray:
+    """Whether a document with a smaller doc_id holds each string too."""
+    order = np.lexsort((asked["doc"], asked["key"]))
+    keys, docs = asked["key"][order], asked["doc"][order]
+    new = np.concatenate([[True], keys[1:] != keys[:-1]])
+    before = np.empty(len(keys), bool)
+    before[order] = docs > docs[np.flatnonzero(new)][np.cumsum(new) - 1]
+    return before
 
 
 def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -164,48 +172,24 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
     known = ask(chunks, buckets, questions, ASKED, _judge)
 
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in chunk_rows(batches):
-            found = ChunkAnchors(row)
-            left = np.flatnonzero(found.states(row, buckets) == OPEN)
-            low, high = found.low[left], found.high[left]
-            yield pa.record_batch(
-                {
-                    "anchor": pa.array(found.anchor[left].view(np.int64)),
-                    "doc_id": pa.array(found.doc[left]),
-                    "chunk": pa.array(np.full(len(left), row["chunk"])),
-                    "low": pa.array(low),
-                    "bytes": pa.array([found.data[a:b].tobytes() for a, b in zip(low, high)], pa.binary()),
-                }
-            )
+    def strings(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        found = ChunkAnchors(row)
+        left = OpenStrings(found, found.states(row, buckets))
+        return left.keys, left.asked
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            held.append(batch)
-            if sum(x.num_rows for x in held) >= SORTED:
-                table = pa.Table.from_batches(held)
-                anchor = table.column("anchor").to_numpy()
-                cut = int(np.searchsorted(anchor, anchor[-1]))  # the last anchor may go on
-                if cut:
-                    yield _equal_prefixes(table.slice(0, cut))
-                    held = table.slice(cut).to_batches()
-        if held:
-            yield _equal_prefixes(pa.Table.from_batches(held))
-
-    opened = known.mapInArrow(surroundings, "anchor bigint, doc_id bigint, chunk bigint, low bigint, bytes binary")
-    spans = opened.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, "chunk bigint, start bigint, end bigint")
-    spans = spans.distinct().groupBy("chunk").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    known = ask(known, buckets * STRING_BUCKETS, strings, ASKED, _held_before, "held")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in chunk_rows(batches):
             found = ChunkAnchors(row)
             data, offsets = found.data, found.offsets
-            gone = found.states(row, buckets) == REMOVED
+            states = found.states(row, buckets)
+            gone, left = states == REMOVED, OpenStrings(found, states)
+            before = answers_of(row, left.keys, buckets * STRING_BUCKETS, np.dtype(bool), "held")[left.question]
+            more = left.start[before | (left.doc > left.asked["doc"][left.question])]
             edges = np.zeros(len(data) + 1, np.int64)
-            more = np.array([(x["start"], x["end"]) for x in row["spans"] or ()], np.int64).reshape(-1, 2)
-            np.add.at(edges, np.concatenate([found.low[gone], more[:, 0]]), 1)
-            np.add.at(edges, np.concatenate([found.high[gone], more[:, 1]]), -1)
+            np.add.at(edges, np.concatenate([found.low[gone], more]), 1)
+            np.add.at(edges, np.concatenate([found.high[gone], more + LENGTH]), -1)
             removed = np.cumsum(edges[:-1]) > 0
             begins = removed.copy()
             begins[1:] &= ~removed[:-1]
@@ -225,4 +209,4 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             )
 
     schema = "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary, kept_sha256 string"
-    return known.join(spans, "chunk", "left").mapInArrow(cut_out, schema)
+    return known.mapInArrow(cut_out, schema)

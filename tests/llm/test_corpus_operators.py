@@ -14,7 +14,7 @@ from chainprice.llm.mixing import mix_sources
 from chainprice.llm.near_duplicates import near_duplicate_groups
 from chainprice.llm.passages import common_passages, common_runs, compact_windows, near_duplicate_passages
 from chainprice.llm.quality import ablations, quality_verdicts
-from chainprice.llm.repeats import remove_repeats
+from chainprice.llm.repeats import OPEN, ChunkAnchors, OpenStrings, remove_repeats
 from chainprice.llm.sharding import difference, shard_documents
 from chainprice.llm.token_files import AddressableCodes
 from chainprice.llm.url_rules import judge_urls
@@ -122,6 +122,20 @@ def test_repeats_equal_brute_force(docs, texts):
     assert sorted((r.n_bytes, r.n_removed, r.kept_sha256) for r in found) == sorted(expected)
 
 
+def test_strings_around_a_stock_phrase_are_dealt_out():
+    # Made-up sentences around one phrase: all differ, so all are open.
+    draw = random.Random(8)
+    phrase = sentence(draw, 25)
+    texts = [f"{sentence(draw, 12)} {phrase} {sentence(draw, 12)}" for _ in range(300)]
+    found = ChunkAnchors({"chunk": 0, "doc_ids": list(range(300)), "texts": texts})
+    hot = np.bincount(np.unique(found.anchor, return_inverse=True)[1]).argmax()
+    inside = np.unique(found.anchor, return_inverse=True)[1] == hot
+    assert inside.sum() == 300
+    asked = OpenStrings(found, np.where(inside, OPEN, 0)).asked
+    assert len(np.unique(asked["key"])) == len(asked) > 300
+    assert np.bincount((asked["key"] % np.uint64(8)).astype(np.int64)).max() < len(asked) / 4
+
+
 def test_passages_find_the_shared_one(docs):
     found = near_duplicate_passages(docs).collect()
     assert {r.doc_id for r in found} | {r.other_id for r in found} >= set(range(50, 56))
