@@ -2,11 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainprice.llm import contamination, mixing, near_duplicates, passages, quality, repeats, sharding, token_files, url_rules
-from chainprice.sources.tables import load_table, work_path
+from chainprice.llm import (
+    contamination,
+    mixing,
+    near_duplicates,
+    passages,
+    quality,
+    repeats,
+    sharding,
+    token_files,
+    url_rules,
+    vector_codes,
+)
+from chainprice.sources.tables import load_table, work_path, work_root
+
+#: Tasks over which the rows of one label are spread.
+SALTS = 16
 
 
 def quality_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,3 +112,18 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
 def copied_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words or more that documents nearly share."""
     return passages.near_duplicate_passages(load_table(spark, folder, "documents"))
+
+
+def vector_code_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's code of eight half-byte indexes, its error, and the error of all that share its label."""
+    work_root(spark)
+    vectors = load_table(spark, folder, "embeddings").select("vec_id", "label", "embedding")
+    books = vector_codes.fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(map(str, books.entries.ravel().tolist())).encode()).hexdigest()
+    coded = vector_codes.encode_vectors(vectors, books).checkpoint()
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).withColumn("salt", salts)
+    same = F.col("label").eqNullSafe(F.col("of")) & (F.pmod(F.xxhash64("vec_id"), F.lit(SALTS)) == F.col("salt"))
+    return coded.join(totals, same).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
