@@ -15,6 +15,7 @@ from __future__ import annotations
 import functools
 import itertools
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -106,7 +107,10 @@ class Encoder:
     """A tokenizer that turns a batch of texts into one array of ids and the number of ids of each text.
 
     With ``by_word``, each different word is encoded once and remembered. That is
-    right for tokenizers that drop white space and never join words.
+    right for tokenizers that drop white space and never join words. Most words are
+    Latin letters and perhaps some punctuation after them. Such a tokenizer parts the
+    two, and spells each letter alike in every word, so these words go straight to its
+    model.
     """
 
     def __init__(self, path: str, by_word: bool) -> None:
@@ -116,10 +120,47 @@ class Encoder:
         self.by_word = by_word
         #: Ids as bytes, which join fast and cost the garbage collector nothing.
         self.known: dict[str, bytes] = {}
+        #: The same for plain letters, by their spelling, which could be another word.
+        self.spelt: dict[str, bytes] = {}
+        self.letters = self._letters() if by_word else {}
+        self.plain = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,;:!?]*)") if self.letters else None
+
+    def _letters(self) -> dict[int, str]:
+        """How the model spells each Latin letter, if the tokenizer only spells letters and parts them from other signs."""
+        normal, parts = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normal is None or parts is None:
+            return {}
+        spell = lambda text: [part for part, _ in parts.pre_tokenize_str(normal.normalize_str(text))]
+        alone = {c: spell(chr(c)) for c in range(0x250) if chr(c).isalpha()}
+        letters = {c: found[0] for c, found in alone.items() if len(found) == 1}
+        every = "".join(map(chr, letters))
+        as_one = spell(every + ".,;:!?") == ["".join(letters.values()), ".,;:!?"]
+        return letters if as_one else {}
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of new words."""
+        known, spelt, letters, tokenize = self.known, self.spelt, self.letters, self.tokenizer.model.tokenize
+        match = self.plain.fullmatch if self.plain else lambda word: None
+        others = []
+        for word in words:
+            found = match(word)
+            if not found:
+                others.append(word)
+                continue
+            spelling = found[1].translate(letters)
+            ids = spelt.get(spelling)
+            if ids is None:
+                ids = spelt[spelling] = array("I", [token.id for token in tokenize(spelling)]).tobytes()
+            if found[2]:
+                if found[2] not in known:
+                    known[found[2]] = array("I", self._ids([found[2]])[0]).tobytes()
+                ids += known[found[2]]
+            known[word] = ids
+        known.update(zip(others, (array("I", ids).tobytes() for ids in self._ids(others))))
+
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = pc.fill_null(texts, "")
         if not self.by_word:
@@ -130,8 +171,8 @@ class Encoder:
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        new = [word for word in words if word not in self.known]
-        self.known.update(zip(new, (array("I", ids).tobytes() for ids in self._ids(new))))
+            self.spelt.clear()
+        self._learn([word for word in words if word not in self.known])
         found = [self.known[word] for word in words]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         ids = np.frombuffer(b"".join(found), np.uint32)
@@ -144,7 +185,7 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(path: str, by_word: bool) -> Encoder:
+def cached_encoder(path: str, by_word: bool) -> Encoder:
     """The encoder that a Python worker keeps from task to task, with the words it remembers."""
     return Encoder(path, by_word)
 
@@ -165,7 +206,7 @@ def write_tokens(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, first = _encoder(tokenizer, by_word), TaskContext.get().partitionId(), 0
+        encoder, part, first = cached_encoder(tokenizer, by_word), TaskContext.get().partitionId(), 0
         for block, batch in enumerate(slices(batches, "text", BLOCK_BYTES)):
             ids, sizes = encoder(batch.column("text"))
             ends = np.cumsum(sizes)
