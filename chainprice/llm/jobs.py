@@ -11,6 +11,7 @@ from chainprice.llm import (
     contamination,
     mixing,
     near_duplicates,
+    packing,
     passages,
     quality,
     repeats,
@@ -127,3 +128,13 @@ def vector_code_report(spark: SparkSession, folder: str) -> DataFrame:
     return coded.join(totals, same).select(
         "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """Where each document, ended by id 1, lies in sequences of 4,096 tokens.
+
+    ``tokenizer`` is as in ``token_report``.
+    """
+    work_root(spark)
+    tokenizer = tokenizer or token_files.default_tokenizer("word_bpe_49k.json")
+    return packing.pack_documents(load_table(spark, folder, "documents"), tokenizer, by_word=True, with_ids=False)
