@@ -34,8 +34,8 @@ from chainprice.llm.words import slices
 STRIDE = 512
 #: Bytes of text in a block; a longer text has a block of its own.
 BLOCK_BYTES = 1 << 20
-#: Words whose ids a worker remembers.
-REMEMBERED = 1 << 20
+#: Words and spellings whose ids a worker remembers, at about 200 bytes each.
+REMEMBERED = 3 << 18
 
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 SCHEMA = (
@@ -169,7 +169,7 @@ class Encoder:
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) > REMEMBERED:
+        if len(self.known) + len(self.spelt) > REMEMBERED:
             self.known.clear()
             self.spelt.clear()
         self._learn([word for word in words if word not in self.known])
