@@ -17,30 +17,10 @@ from chainprice.jobs.country import price_links
 from chainprice.jobs.items import SERIES, current_links, item_links
 from chainprice.jobs.rates import monthly_averages, rate_links
 from chainprice.jobs.trade import current_trade
-from chainprice.operators.validate import RATIO_HIGH, RATIO_LOW
+from chainprice.operators.validate import RATIO_HIGH, RATIO_LOW, as_ratios
 from chainprice.sources import load_table
 
 
-def usable(df: DataFrame, value: str = "index") -> DataFrame:
-    """Rows with a known period and a plausible ratio."""
-    v = F.col(value)
-    return df.where(
-        F.col("year").isNotNull()
-        & F.col("month").between(1, 12)
-        & v.isNotNull()
-        & ~F.isnan(v)
-        & (v > RATIO_LOW)
-        & (v < RATIO_HIGH)
-    )
-
-
-def as_ratios(df: DataFrame, value: str = "index") -> DataFrame:
-    """Rows with a known period and a positive link; links sent as percentages become ratios."""
-    v = F.col(value)
-    ratio = F.when(v >= RATIO_HIGH, v / 100).otherwise(v)
-    return df.where(_known_month() & ~F.isnan(v) & (v > 0)).withColumn(value, ratio)
-
-
 def _known_month() -> Column:
     return F.col("year").isNotNull() & F.col("month").between(1, 12)
 
@@ -57,9 +37,11 @@ def seasonal_factors(spark: SparkSession, folder: str) -> DataFrame:
 
     The factor of month m is the geometric mean of the country's month-m
     links over the geometric mean of those twelve monthly means, so the
-    factors of a country's observed months multiply to 1. Adjusted links are links over their month's factor;
-    levels chain links from the preceding December. Output: country, year,
-    month, link, seasonal_factor, adjusted_link, level, adjusted_level.
+    factors of a country's observed months multiply to 1. Adjusted links are links
+    over their month's factor. Levels chain links from the preceding December, and
+    are null from a year's first missing month on, since nobody knows how prices moved
+    in it. Output: country, year, month, link, seasonal_factor, adjusted_link,
+    level, adjusted_level.
     """
     links = as_ratios(price_links(spark, folder)).groupBy("country", "year", "month").agg(F.avg("index").alias("link"))
     logs = links.withColumn("_l", F.log("link"))
@@ -72,6 +54,7 @@ def seasonal_factors(spark: SparkSession, folder: str) -> DataFrame:
         "adjusted_link", F.col("link") / F.col("seasonal_factor")
     )
     w = Window.partitionBy("country", "year").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    unbroken = F.count(F.lit(1)).over(w) == F.col("month")
     return adj.select(
         "country",
         "year",
@@ -79,8 +62,8 @@ def seasonal_factors(spark: SparkSession, folder: str) -> DataFrame:
         "link",
         "seasonal_factor",
         "adjusted_link",
-        F.exp(F.sum(F.log("link")).over(w)).alias("level"),
-        F.exp(F.sum(F.log("adjusted_link")).over(w)).alias("adjusted_level"),
+        F.when(unbroken, F.exp(F.sum(F.log("link")).over(w))).alias("level"),
+        F.when(unbroken, F.exp(F.sum(F.log("adjusted_link")).over(w))).alias("adjusted_level"),
     )
 
 
@@ -173,7 +156,9 @@ def link_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     score, suspect, reason.
     """
     links = item_links(spark, folder)
-    hist = usable(current_links(links)).withColumn("_l", F.log("index"))
+    v = F.col("index")
+    plausible = v.isNotNull() & ~F.isnan(v) & (v > RATIO_LOW) & (v < RATIO_HIGH)
+    hist = current_links(links).where(_known_month() & plausible).withColumn("_l", F.log("index"))
     med = hist.groupBy(*SERIES).agg(F.percentile_approx("_l", 0.5, 10000).alias("_med"))
     apart = hist.join(med, list(SERIES)).withColumn("_ad", F.abs(F.col("_l") - F.col("_med")))
     median_apart = F.percentile_approx(F.when(F.col("_ad") > 0, F.col("_ad")), 0.5, 10000)
@@ -182,8 +167,6 @@ def link_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     scale = mad.join(apart.groupBy("country").agg(median_apart.alias("_common")), "country").select(
         *SERIES, "_med", F.when(F.col("_own") > 0, F.col("_own")).otherwise(F.col("_common")).alias("_mad")
     )
-    v = F.col("index")
-    plausible = v.isNotNull() & ~F.isnan(v) & (v > RATIO_LOW) & (v < RATIO_HIGH)
     scored = links.join(scale, list(SERIES), "left").withColumn(
         "score",
         F.when(
@@ -206,26 +189,32 @@ def link_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def headline_from_items(spark: SparkSession, folder: str) -> DataFrame:
     """Country headline link per month as the geometric mean of current variety links.
 
-    An unweighted geometric mean (the Jevons elementary index) of the
-    plausible current links of all varieties, set beside the delivered
-    country link (mean of its plausible deliveries) and their difference.
+    An unweighted geometric mean (the Jevons elementary index) of the current
+    links of all varieties, set beside the delivered country link (mean of its
+    deliveries, whatever the case and outer spaces of their country name) and
+    their difference.
     """
-    items = usable(current_links(item_links(spark, folder)))
+    items = as_ratios(current_links(item_links(spark, folder)))
     head = items.groupBy("country", "year", "month").agg(
         F.exp(F.avg(F.log("index"))).alias("headline_link"), F.count(F.lit(1)).alias("items")
     )
-    delivered = usable(price_links(spark, folder)).groupBy("country", "year", "month").agg(
-        F.avg("index").alias("delivered_link")
-    )
-    both = head.join(delivered, ["country", "year", "month"], "left")
+    delivered = _country_price_links(spark, folder).withColumnRenamed("price_link", "delivered_link")
+    both = head.withColumn("name", _name()).join(delivered, ["name", "year", "month"], "left").drop("name")
     return both.withColumn("difference", F.col("headline_link") - F.col("delivered_link"))
 
 
 # ---------------------------------------------------------------- exchange-rate indicators
 
 
+def _name(country: str = "country") -> Column:
+    """A country's name without what feeds get wrong: case and outer spaces."""
+    return F.upper(F.trim(country))
+
+
 def _country_price_links(spark: SparkSession, folder: str) -> DataFrame:
-    return usable(price_links(spark, folder)).groupBy("country", "year", "month").agg(F.avg("index").alias("price_link"))
+    """The mean delivered link by name, year and month."""
+    links = as_ratios(price_links(spark, folder)).withColumn("name", _name())
+    return links.groupBy("name", "year", "month").agg(F.avg("index").alias("price_link"))
 
 
 def exchange_rate_indicators(spark: SparkSession, folder: str, base: str = "QCU") -> DataFrame:
@@ -244,10 +233,10 @@ def exchange_rate_indicators(spark: SparkSession, folder: str, base: str = "QCU"
     quotes = load_table(spark, folder, "currency_rates")
     avg = monthly_averages(quotes).select("currency", "year", "month", "avg_unit_rate")
     links = rate_links(quotes)
-    econ = load_table(spark, folder, "economies").select("country", F.upper("currency").alias("currency"))
+    econ = load_table(spark, folder, "economies").select("country", _name().alias("name"), F.upper("currency").alias("currency"))
     prices = (
         _country_price_links(spark, folder)
-        .join(econ, "country")
+        .join(econ, "name")
         .groupBy("currency", "year", "month")
         .agg(F.avg("price_link").alias("price_link"))
     )
@@ -316,11 +305,11 @@ def real_effective_rate_index(spark: SparkSession, folder: str) -> DataFrame:
     ``chain_start`` is the first month of a row's chain; the month before it is 1.
     Output: country, year, month, partners, reer_link, chain_start, reer_index.
     """
-    econ = load_table(spark, folder, "economies").select("country", F.upper("currency").alias("currency"))
+    econ = load_table(spark, folder, "economies").select("country", _name().alias("name"), F.upper("currency").alias("currency"))
     rates = rate_links(load_table(spark, folder, "currency_rates"))
     moves = (
         _country_price_links(spark, folder)
-        .join(econ, "country")
+        .join(econ, "name")
         .join(rates, ["currency", "year", "month"])
         .select("country", "year", "month", (F.log("link") + F.log("price_link")).alias("move"))
     )

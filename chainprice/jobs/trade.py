@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from chainprice.jobs.rates import monthly_averages
+from chainprice.plans.oracles import TURNOVER_CONVERTED
 from chainprice.sources import load_table
 
 RECORD = ("country", "partner", "commodity", "flow", "year", "month")
@@ -109,3 +110,48 @@ def turnover_converted(spark: SparkSession, folder: str) -> DataFrame:
         "value",
         (F.col("value") * F.col("avg_unit_rate")).alias("value_home"),
     )
+
+
+def trade_mirror_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly trade from each exporter to each importer, as reported by either, in home-currency units.
+
+    An export record of A with partner B and an import record of B with partner A
+    describe the same trade. ``gap`` is what the importer reports less what the
+    exporter does, null unless both report a converted value. ``unconverted`` counts
+    the records of both that have none.
+    """
+    is_export = F.col("flow") == "export"
+    records = turnover_converted(spark, folder).where(F.col("partner").isNotNull())
+    mirrored = records.select(
+        F.when(is_export, F.col("country")).otherwise(F.col("partner")).alias("exporter"),
+        F.when(is_export, F.col("partner")).otherwise(F.col("country")).alias("importer"),
+        "year",
+        "flow",
+        "value_home",
+    )
+    return (
+        mirrored.groupBy("exporter", "importer", "year")
+        .agg(
+            F.sum(F.when(is_export, F.col("value_home"))).alias("exports"),
+            F.sum(F.when(~is_export, F.col("value_home"))).alias("imports"),
+            F.count(F.when(F.col("value_home").isNull(), 1)).alias("unconverted"),
+        )
+        .withColumn("gap", F.col("imports") - F.col("exports"))
+    )
+
+
+#: Reference SQL for DuckDB: both reports are summed up on their own and then joined.
+TRADE_MIRROR_GAPS_SQL = f"""
+WITH records AS (SELECT * FROM ({TURNOVER_CONVERTED}) WHERE partner IS NOT NULL),
+exported AS (
+    SELECT country AS exporter, partner AS importer, year, sum(value_home) AS exports, count(*) - count(value_home) AS missing
+    FROM records WHERE flow = 'export' GROUP BY ALL
+),
+imported AS (
+    SELECT partner AS exporter, country AS importer, year, sum(value_home) AS imports, count(*) - count(value_home) AS missing
+    FROM records WHERE flow = 'import' GROUP BY ALL
+)
+SELECT exporter, importer, year, exports, imports,
+    coalesce(e.missing, 0) + coalesce(i.missing, 0) AS unconverted, imports - exports AS gap
+FROM exported e FULL JOIN imported i USING (exporter, importer, year)
+"""

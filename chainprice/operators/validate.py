@@ -1,10 +1,10 @@
-"""Validation of delivered links: the first reason a row cannot be used, or null when it can."""
+"""Validation of delivered links: why a row cannot be used, and usable rows as ratios."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A link is a ratio such as 1.004; values outside this open range are not
@@ -25,3 +25,10 @@ def link_problem(key_columns: Sequence[str], month: str = "month", value: str =
         .when(v.isNull() | F.isnan(v), F.lit("missing_index"))
         .when((v <= RATIO_LOW) | (v >= RATIO_HIGH), F.lit("not_ratio"))
     )
+
+
+def as_ratios(df: DataFrame, value: str = "index") -> DataFrame:
+    """Rows with a known period and a finite positive link; links sent as percentages become ratios."""
+    v = F.col(value)
+    known = F.col("year").isNotNull() & F.col("month").between(1, 12) & (v > 0) & (v < float("inf"))
+    return df.where(known).withColumn(value, F.when(v >= RATIO_HIGH, v / 100).otherwise(v))

@@ -28,14 +28,19 @@ def read_price_json(spark: SparkSession, path: str) -> DataFrame:
     """Read JSON Lines price links with the declared schema, tolerating bad lines.
 
     PERMISSIVE mode keeps every line; NaN literals are accepted so that a NaN
-    written by the feed reads back as NaN.
+    written by the feed reads back as NaN. The reader would turn a number or an
+    object into text, so text fields are read with their types first.
     """
-    return (
-        spark.read.schema(PRICE_LINK_SCHEMA)
+    texts = [f.name for f in PRICE_LINK_SCHEMA.fields if f.dataType == T.StringType()]
+    typed = [T.StructField(f.name, T.VariantType() if f.name in texts else f.dataType) for f in PRICE_LINK_SCHEMA.fields]
+    rows = (
+        spark.read.schema(T.StructType(typed))
         .option("mode", "PERMISSIVE")
         .option("allowNonNumericNumbers", "true")
         .json(path)
     )
+    text = lambda c: F.when(F.schema_of_variant(c) == "STRING", F.variant_get(c, "$", "string"))
+    return rows.withColumns({c: text(c) for c in texts})
 
 
 def conform_price_links(df: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The jobs under test, by query name."""
 
-from chainprice.jobs import country, items, maintained, quality, rates, trade
+from chainprice.jobs import country, inflation, items, maintained, quality, rates, revisions, trade
+from chainprice.plans.oracles import ORACLES
 from chainprice.streaming import items as streams
 
 QUERIES = {
@@ -62,4 +63,19 @@ QUERIES = {
     "latest_links_stream": streams.latest_links_stream,
     "link_arrivals_stream": streams.link_arrivals_stream,
     "stream_quarantine_links": streams.stream_quarantine_links,
+    "fixed_base_price_index": inflation.fixed_base_price_index,
+    "inflation_by_product_group": inflation.inflation_by_product_group,
+    "imputed_item_links": inflation.imputed_item_links,
+    "exchange_rate_pass_through": inflation.exchange_rate_pass_through,
+    "index_revision_report": revisions.index_revision_report,
+    "trade_mirror_gaps": trade.trade_mirror_gaps,
+}
+
+REFERENCE_SQL = ORACLES | {
+    "fixed_base_price_index": inflation.FIXED_BASE_PRICE_INDEX_SQL,
+    "inflation_by_product_group": inflation.INFLATION_BY_PRODUCT_GROUP_SQL,
+    "imputed_item_links": inflation.IMPUTED_ITEM_LINKS_SQL,
+    "exchange_rate_pass_through": inflation.EXCHANGE_RATE_PASS_THROUGH_SQL,
+    "index_revision_report": revisions.INDEX_REVISION_REPORT_SQL,
+    "trade_mirror_gaps": trade.TRADE_MIRROR_GAPS_SQL,
 }

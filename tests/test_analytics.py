@@ -62,7 +62,7 @@ def test_clusters_cover_series(spark, folder):
 
 def test_headline_is_geometric_mean(spark, folder):
     head = analytics.headline_from_items(spark, folder).first()
-    cur = analytics.usable(items.current_links(items.item_links(spark, folder))).where(
+    cur = analytics.as_ratios(items.current_links(items.item_links(spark, folder))).where(
         (F.col("country") == head["country"]) & (F.col("year") == head["year"]) & (F.col("month") == head["month"])
     )
     values = [r["index"] for r in cur.collect()]

@@ -40,7 +40,8 @@ def folder(spark, tmp_path_factory):
             "currency string, rate_date date, nominal int, rate double, source string, published_at timestamp_ntz",
         ),
         "price_index_by_month": (
-            [(country, y, m, None, link) for country, link in PRICES.items() for y, m in MONTHS],
+            [(country, y, m, None, link) for country, link in PRICES.items() for y, m in MONTHS if (country, m) != ("Aland", 2)]
+            + [(" ALAND", 2020, 2, None, 110.0)],  # a percentage under an untidy name
             "country string, year int, month int, monthName string, index double",
         ),
         "trade_turnover": (
@@ -106,3 +107,20 @@ def test_current_trade_row_is_the_latest_in_a_zone_with_clock_changes(spark):
         assert [r["value"] for r in trade.current_trade(spark.createDataFrame(rows, schema)).collect()] == [1.0, 1.0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_delivered_links_are_found_under_untidy_names(spark, folder, tmp_path):
+    links = [("Aland", f"01.1-{i}", 2020, 2, link, PUBLISHED) for i, link in enumerate((1.21, 100.0, float("inf"), -1.0))]
+    schema = "country string, item string, year int, month int, index double, published_at timestamp_ntz"
+    spark.createDataFrame(links, schema).write.parquet(f"{tmp_path}/item_links.parquet")
+    prices = spark.read.parquet(f"{folder}/price_index_by_month.parquet")
+    prices.write.parquet(f"{tmp_path}/price_index_by_month.parquet")
+    (row,) = analytics.headline_from_items(spark, str(tmp_path)).collect()
+    assert (row["country"], row["items"]) == ("Aland", 2)
+    assert (row["headline_link"], row["delivered_link"], row["difference"]) == pytest.approx((1.1, 1.1, 0.0))
+
+
+def test_adjusted_levels_stop_at_a_missing_month(spark, folder):
+    found = {(r["country"], r["month"]): r["level"] for r in analytics.seasonal_factors(spark, folder).collect()}
+    assert found["Cland", 3] == pytest.approx(1.25**3)
+    assert found["Cland", 5] is None and found["Cland", 6] is None
