@@ -27,7 +27,11 @@ PLACE_BITS = 20
 
 
 def pack_documents(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Store documents as chunks: chunk, doc_ids and texts. A long text has a chunk of its own."""
+    """Store documents as chunks: chunk, doc_ids and texts. A long text has a chunk of its own.
+
+    The table is bucketed by chunk, so answers can be joined to it again and again
+    without moving the texts.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -40,11 +44,15 @@ def pack_documents(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                 }
             )
 
-    path = work_path(docs.sparkSession, "chunks")
+    spark = docs.sparkSession
+    path = work_path(spark, "chunks")
+    name = path.rsplit("/", 1)[-1].replace("-", "_")
     rows = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text"))
     packed = rows.mapInArrow(pack, "chunk bigint, doc_ids array<bigint>, texts array<string>")
-    packed.write.option("compression", "zstd").parquet(path)
-    return docs.sparkSession.read.schema(packed.schema).parquet(path)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = packed.repartition(buckets, "chunk").write.option("compression", "zstd").option("path", path)
+    writer.bucketBy(buckets, "chunk").saveAsTable(name)
+    return spark.table(name)
 
 
 def chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -2,19 +2,21 @@
 
 Comparing all suffixes of a corpus would move many times its size. Two strings
 of LENGTH bytes are equal only if they hold the same anchor at the same place:
-the GRAM bytes with the smallest hash in them. So only anchors travel, about one
-for each 13 bytes, as one number for the anchor and one for the bytes around it
-that a string with this anchor can reach.
-
-1. Where an earlier document has the same anchor in the same surroundings, all
-   strings around it repeat.
-2. Where surroundings differ, each string with this anchor is looked up by its own
+the GRAM bytes with the smallest hash in them. There is about one anchor for each
+13 bytes, and documents ask about them in three steps, each for what the one before
+left open:
+
+1. How many chunks of documents hold the anchor? Those with several surroundings
+   count twice. Most anchors occur once.
+2. How many chunks hold it in the same surroundings, that is all bytes that a string with
+   this anchor can reach? Where an earlier document does, all strings around it
+   repeat. Where all holders have the same, the first of them keeps its strings.
+3. Where surroundings differ, each string with this anchor is looked up by its own
    hash. It goes if an earlier document holds it too.
 
-Documents are stored in chunks. A chunk asks once about an anchor with the same
-surroundings, and once about a string, for the smallest doc_id that it holds
-there. So however many documents share a phrase in different sentences, their
-strings are dealt out evenly, and a string costs one question for each chunk.
+A chunk asks about an anchor, its surroundings or a string once, for the smallest
+doc_id that it holds there. Each is looked up by its own hash, so however many
+documents share a phrase in different sentences, their strings are dealt out evenly.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ GRAM = 25
 STRING_BUCKETS = 8
 
 REMOVED, OPEN = 1, 2
+#: Chunks are counted up to this number.
+MANY = 127
 NO_ID = np.iinfo(np.int64).max
 ASKED = np.dtype([("key", np.uint64), ("doc", np.int64)])
 _BYTES = word_table(b"", fold_case=False)
@@ -85,42 +89,66 @@ def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return text, low, high, hashes.between(at, at + GRAM), around, least
 
 
+class Questions:
+    """What a chunk asks about some hashes: each once, for the smallest doc_id that holds it there."""
+
+    def __init__(self, hashes: np.ndarray, docs: np.ndarray) -> None:
+        order = np.lexsort((docs, hashes))
+        new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])[: len(order)]
+        first = order[new]
+        #: For each hash, its question.
+        self.of = np.empty(len(order), np.int64)
+        self.of[order] = np.cumsum(new) - 1
+        self.asked = np.empty(len(first), ASKED)
+        self.keys = self.asked["key"] = hashes[first]
+        self.asked["doc"] = docs[first]
+        #: Whether a document of this chunk with a smaller doc_id has the same hash.
+        self.later = docs > self.asked["doc"][self.of]
+
+
 class ChunkAnchors:
     """The anchors of a chunk, and what it asks about them."""
 
     def __init__(self, row: dict) -> None:
         self.data, self.offsets = text_bytes(pa.array(row["texts"], pa.string()))
-        self.text, self.low, self.high, self.anchor, around, self.least = anchors(self.data, self.offsets)
+        self.text, self.low, self.high, self.anchor, self.around, self.least = anchors(self.data, self.offsets)
         self.ids = np.array([NO_ID if x is None else x for x in row["doc_ids"]], np.int64)
         self.doc = self.ids[self.text]
-        keys = (self.anchor & np.uint64(0xFFFFFFFF00000000)) | (around >> np.uint64(32))
-        order = np.lexsort((self.doc, keys))
-        new = np.concatenate([[True], keys[order][1:] != keys[order][:-1]])[: len(order)]
-        first = order[new]
-        self.question = np.empty(len(order), np.int64)
-        self.question[order] = np.cumsum(new) - 1
-        self.keys = self.anchor[first] >> np.uint64(32)
-        self.asked = np.empty(len(first), ASKED)
-        self.asked["key"], self.asked["doc"] = keys[first], self.doc[first]
+        self.anchors = Questions(self.anchor, self.doc)
+        # Of several surroundings of an anchor in this chunk, two are enough to tell that they differ.
+        _, first = np.unique(self.around, return_index=True)
+        self.kinds = np.minimum(np.bincount(self.anchors.of[first], minlength=len(self.anchors.keys)), 2)
+        self.asked = np.repeat(self.anchors.keys, self.kinds)
+
+    def look_around(self, row: dict, buckets: int) -> None:
+        """Having heard how often each anchor occurs, ask about the surroundings of those that repeat."""
+        answers = answers_of(row, self.asked, buckets, np.dtype(np.uint8), "anchors")
+        self.times = answers[np.cumsum(self.kinds) - self.kinds][self.anchors.of]
+        uses = np.bincount(self.anchors.of, minlength=len(self.anchors.keys))[self.anchors.of]
+        self.again = np.flatnonzero((self.times > 1) | (uses > 1))
+        self.arounds = Questions(self.around[self.again], self.doc[self.again])
 
     def states(self, row: dict, buckets: int) -> np.ndarray:
-        """For each anchor: whether all around it goes, or must be compared."""
-        found = answers_of(row, self.keys, buckets, np.dtype(np.uint8))[self.question]
-        return np.where(self.doc > self.asked["doc"][self.question], REMOVED, found)
+        """For each anchor: whether all around it goes, or its strings must be compared."""
+        self.look_around(row, buckets)
+        answers = answers_of(row, self.arounds.keys, buckets, np.dtype(np.uint8), "arounds")[self.arounds.of]
+        # Every chunk with this anchor has it in these surroundings only.
+        alike = (self.times[self.again] == answers & MANY) & (answers & MANY < MANY)
+        states = np.zeros(len(self.anchor), np.uint8)
+        states[self.again] = np.where((answers > MANY) | self.arounds.later, REMOVED, np.where(alike, 0, OPEN))
+        return states
 
 
-def _judge(asked: np.ndarray) -> np.ndarray:
-    """What is known of each anchor, given all its occurrences."""
-    order = np.lexsort((asked["doc"], asked["key"]))
-    keys, docs = asked["key"][order], asked["doc"][order]
-    new = np.concatenate([[True], keys[1:] != keys[:-1]])
-    first = docs[np.flatnonzero(new)][np.cumsum(new) - 1]
-    anchor = keys >> np.uint64(32)
-    begins = np.flatnonzero(np.concatenate([[True], anchor[1:] != anchor[:-1]]))
-    kinds = np.repeat(np.add.reduceat(new.astype(np.int64), begins), np.diff(np.append(begins, len(keys))))
-    state = np.empty(len(keys), np.uint8)
-    state[order] = np.where(docs > first, REMOVED, np.where(kinds > 1, OPEN, 0))
-    return state
+def _count(asked: np.ndarray) -> np.ndarray:
+    """How often each anchor is asked about. Here 32 bits will do, as a higher count only means more questions."""
+    _, which, counts = np.unique(asked, return_inverse=True, return_counts=True)
+    return np.minimum(counts, MANY).astype(np.uint8)[which]
+
+
+def _count_alike(asked: np.ndarray) -> np.ndarray:
+    """In how many chunks each stretch occurs, plus MANY + 1 if a document with a smaller doc_id has it too."""
+    _, which, counts = np.unique(asked["key"], return_inverse=True, return_counts=True)
+    return np.minimum(counts, MANY).astype(np.uint8)[which] + np.uint8(MANY + 1) * _held_before(asked)
 
 
 class OpenStrings:
@@ -133,15 +161,7 @@ class OpenStrings:
         own = found.least[start] == np.repeat((found.anchor[left] >> np.uint64(32)).astype(np.uint32), count)
         self.start = np.unique(start[own])
         self.doc = found.ids[np.searchsorted(found.offsets, self.start, "right") - 1]
-        hashes = Hashes(found.data).between(self.start, self.start + LENGTH)
-        order = np.lexsort((self.doc, hashes))
-        new = np.concatenate([[True], hashes[order][1:] != hashes[order][:-1]])[: len(order)]
-        first = order[new]
-        self.question = np.empty(len(order), np.int64)
-        self.question[order] = np.cumsum(new) - 1
-        self.keys = hashes[first]
-        self.asked = np.empty(len(first), ASKED)
-        self.asked["key"], self.asked["doc"] = self.keys, self.doc[first]
+        self.strings = Questions(Hashes(found.data).between(self.start, self.start + LENGTH), self.doc)
 
 
 def _held_before(asked: np.ndarray) -> np.ndarray:
@@ -166,18 +186,25 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     chunks = pack_documents(docs, doc_id, text)
     buckets = bucket_count(chunks)
 
-    def questions(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    def about_anchors(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        keys = ChunkAnchors(row).asked
+        return keys, (keys >> np.uint64(32)).astype(np.uint32)
+
+    known = ask(chunks, buckets, about_anchors, np.dtype(np.uint32), _count, "anchors")
+
+    def about_surroundings(row: dict) -> tuple[np.ndarray, np.ndarray]:
         found = ChunkAnchors(row)
-        return found.keys, found.asked
+        found.look_around(row, buckets)
+        return found.arounds.keys, found.arounds.asked
 
-    known = ask(chunks, buckets, questions, ASKED, _judge)
+    known = ask(known, buckets, about_surroundings, ASKED, _count_alike, "arounds")
 
-    def strings(row: dict) -> tuple[np.ndarray, np.ndarray]:
+    def about_strings(row: dict) -> tuple[np.ndarray, np.ndarray]:
         found = ChunkAnchors(row)
-        left = OpenStrings(found, found.states(row, buckets))
+        left = OpenStrings(found, found.states(row, buckets)).strings
         return left.keys, left.asked
 
-    known = ask(known, buckets * STRING_BUCKETS, strings, ASKED, _held_before, "held")
+    known = ask(known, buckets * STRING_BUCKETS, about_strings, ASKED, _held_before, "held")
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in chunk_rows(batches):
@@ -185,8 +212,9 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             data, offsets = found.data, found.offsets
             states = found.states(row, buckets)
             gone, left = states == REMOVED, OpenStrings(found, states)
-            before = answers_of(row, left.keys, buckets * STRING_BUCKETS, np.dtype(bool), "held")[left.question]
-            more = left.start[before | (left.doc > left.asked["doc"][left.question])]
+            strings = left.strings
+            before = answers_of(row, strings.keys, buckets * STRING_BUCKETS, np.dtype(bool), "held")[strings.of]
+            more = left.start[before | strings.later]
             edges = np.zeros(len(data) + 1, np.int64)
             np.add.at(edges, np.concatenate([found.low[gone], more]), 1)
             np.add.at(edges, np.concatenate([found.high[gone], more + LENGTH]), -1)

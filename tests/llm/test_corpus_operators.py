@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from chainprice.llm import near_duplicates
+from chainprice.llm import chunks, near_duplicates
 from chainprice.llm.chat import ChatTemplate, format_conversations, read_conversations
 from chainprice.llm.contamination import find_passages
 from chainprice.llm.mixing import mix_sources
@@ -108,7 +108,9 @@ def test_wide_buckets_of_near_duplicates_lose_no_link(spark, monkeypatch, block)
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=repr) == expected
 
 
-def test_repeats_equal_brute_force(docs, texts):
+@pytest.mark.parametrize("chunk_bytes", [1 << 20, 500])
+def test_repeats_equal_brute_force(docs, texts, monkeypatch, chunk_bytes):
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", chunk_bytes)
     data = [(float("inf") if i is None else i, (t or "").encode()) for i, t, _ in texts]
     expected = []
     for i, text in data:
@@ -117,9 +119,22 @@ def test_repeats_equal_brute_force(docs, texts):
             if any(j < i and text[p : p + 50] in other for j, other in data):
                 gone.update(range(p, p + 50))
         kept = bytes(b for p, b in enumerate(text) if p not in gone)
-        expected.append((len(text), len(gone), hashlib.sha256(kept).hexdigest()))
+        spans = sum(p - 1 not in gone for p in gone)
+        expected.append((len(text), len(gone), spans, hashlib.sha256(kept).hexdigest()))
     found = remove_repeats(docs).collect()
-    assert sorted((r.n_bytes, r.n_removed, r.kept_sha256) for r in found) == sorted(expected)
+    assert sorted((r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in found) == sorted(expected)
+    assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_a_phrase_in_different_sentences_stays(spark):
+    # Made-up sentences around one phrase of 30 bytes. Only the last text repeats a longer string.
+    draw = random.Random(2)
+    words = lambda n: "".join(draw.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    phrase = words(30)
+    texts = [(i, words(30) + phrase + words(30), "a") for i in range(30_000)]
+    texts.append((30_000, "-" + texts[17][1][20:71] + "-", "a"))
+    found = remove_repeats(spark.createDataFrame(texts, SCHEMA).repartition(8)).where("n_removed > 0").collect()
+    assert [(r.doc_id, r.n_removed, r.n_spans) for r in found] == [(30_000, 51, 1)]
 
 
 def test_strings_around_a_stock_phrase_are_dealt_out():
@@ -131,7 +146,7 @@ def test_strings_around_a_stock_phrase_are_dealt_out():
     hot = np.bincount(np.unique(found.anchor, return_inverse=True)[1]).argmax()
     inside = np.unique(found.anchor, return_inverse=True)[1] == hot
     assert inside.sum() == 300
-    asked = OpenStrings(found, np.where(inside, OPEN, 0)).asked
+    asked = OpenStrings(found, np.where(inside, OPEN, 0)).strings.asked
     assert len(np.unique(asked["key"])) == len(asked) > 300
     assert np.bincount((asked["key"] % np.uint64(8)).astype(np.int64)).max() < len(asked) / 4
 
