@@ -4,9 +4,9 @@ Components are found with the alternating large-star / small-star method
 (Kiveris et al., "Connected Components in MapReduce and Beyond", SoCC 2014):
 every step is a grouped minimum and a join over the edge list, no node ever
 gathers its neighbours in one place, and the number of steps grows with the
-logarithm of the component size, not with chain length. Lineage is cut with
-reliable checkpoints in the session's checkpoint folder every step, so a lost
-executor recomputes one step, not the whole history.
+logarithm of the component size, not with chain length. Every step is stored in
+the session's work folder, so a lost executor recomputes one step, not the whole
+history.
 
 The edges of a node are dealt over SALTS partitions for the join, so the centre
 of a large component isn't left to one task.
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainprice.sources.tables import work_root
+from chainprice.sources.tables import stored
 
 SALTS = 8
 
@@ -55,8 +55,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
 
     ``edges`` has columns u and v: undirected, in any orientation, repeats allowed.
     """
-    work_root(edges.sparkSession)  # make sure reliable checkpoints have a shared home
-    current = edges.where(F.col("u") != F.col("v")).select("u", "v").distinct().checkpoint()
+    current = stored(edges.where(F.col("u") != F.col("v")).select("u", "v").distinct(), "edges")
     state = None
     while True:
         # The edges are distinct, so their number and the sum of their hashes tell whether they changed.
@@ -64,7 +63,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
         if seen == state or seen[0] == 0:
             break
         state = seen
-        current = _small_star(_large_star(current)).checkpoint()
+        current = stored(_small_star(_large_star(current)), "edges")
     # Now every component is a star around its least node.
     labels = _symmetric(current).groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("component"))
     return labels.withColumnRenamed("u", "node")

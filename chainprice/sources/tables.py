@@ -48,6 +48,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Store an intermediate result and read it back, so that later steps begin there.
+
+    A checkpoint would do that too, but keeps the estimated size of all joins before
+    it. In a loop of joins, that estimate grows beyond all bounds, while the size of a
+    stored table is known.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Store a result as Parquet, replacing whatever an earlier run stored there."""
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
