@@ -9,11 +9,12 @@ A bucket gives a star of candidates: each member with the bucket's centre. Links
 are confirmed on the full shingle sets. Members that are already in the centre's
 group need no further comparison. The others are compared with the next centre,
 until a bucket is one group, the pairs left are few, or another centre would
-hardly lessen them. Then all pairs left are compared. Those of a wide bucket, as
-of thousands of texts that are all just too different, never become rows: its
-members are dealt into blocks, each task compares the sketches of two blocks, and
-only pairs that may be similar enough come out of it. So a bucket of many copies
-costs one comparison per copy, and no pair in a bucket is left out.
+hardly lessen them. Then all pairs left are compared. Those of wide buckets, as
+of thousands of texts that are all just too different, never become rows. Wide
+buckets that overlap much count as one. Their members are dealt into blocks, and each
+task compares the full sets of two blocks. Only links that connect different groups
+come out of it, fewer than the blocks have members. So a bucket of many copies costs
+one comparison per copy, and no pair in a bucket is left out.
 
 With 64 bands of 8 minima, two documents of similarity 0.8 miss each other in
 all buckets about eight times in a million, and more similar ones far less.
@@ -31,18 +32,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chainprice.llm.joins import spread_join
 from chainprice.llm.words import SPACED, mix, sequence_hashes, slices, word_hashes
 from chainprice.operators.components import component_labels
-from chainprice.sources.tables import work_root
+from chainprice.sources.tables import stored
 
 BANDS, ROWS = 64, 8
 BINS = BANDS * ROWS
 #: Candidate pairs per document up to which all pairs left in the buckets are compared at once.
 PAIRS_PER_DOCUMENT = 512
-#: Members up to which a bucket's pairs are listed; wider buckets are compared in blocks of about BLOCK members.
-NARROW, BLOCK = 32, 512
-#: Shingles in a sketch. A set of fewer is compared exactly, a larger one with a margin of five deviations.
-SKETCH = 1024
+#: Members up to which a bucket's pairs are listed; wider buckets are compared in blocks.
+NARROW = 32
+#: Members and shingles in a block, about.
+BLOCK, BLOCK_SHINGLES = 512, 1 << 21
 
 _EDGES = np.array([i * 2**64 // BINS for i in range(BINS)], np.uint64)
 _COLUMNS = np.arange(BINS, dtype=np.uint64)
@@ -130,60 +132,101 @@ def _links(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> Da
     return pairs.join(one, "u").join(other, "v").select("u", "v", "text_u", "text_v").mapInArrow(confirm, "u bigint, v bigint")
 
 
-def _shared_counts(sketches: list[np.ndarray]) -> np.ndarray:
-    """How many values each two sketches share."""
-    _, column, count = np.unique(np.concatenate(sketches), return_inverse=True, return_counts=True)
-    owner = np.repeat(np.arange(len(sketches)), [len(x) for x in sketches])
+def _shared_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many values each two sets share."""
+    _, column, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
     common = count > 1
     owner, column = owner[common[column]], (np.cumsum(common) - 1)[column[common[column]]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    shared = np.zeros((len(sketches), len(sketches)), np.float32)
+    shared = np.zeros((len(sets), len(sets)), np.float32)
     for start in range(0, int(common.sum()), 4096):
         held = slice(*np.searchsorted(column, [start, start + 4096]))
-        present = np.zeros((len(sketches), 4096), np.float32)
+        present = np.zeros((len(sets), 4096), np.float32)
         present[owner[held], column[held] - start] = 1
         shared += present @ present.T
     return shared
 
 
-def _compare_blocks(members: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (u, v) of each bucket, from different groups, whose sketches are similar enough.
-
-    ``members`` has the bucket's key and size and a member's node and component.
-    A sketch is made of a set's least hashes, of which 32 bits are kept.
+def connecting_links(alike: np.ndarray, component: np.ndarray) -> list[tuple[int, int]]:
+    """Links that join the components as all links in the matrix ``alike`` do, but no more than are needed for it."""
+    _, label = np.unique(component, return_inverse=True)
+    links = []
+    for i, partners in enumerate(alike):
+        near = np.flatnonzero(partners & (label != label[i]))
+        others, first = np.unique(label[near], return_index=True)
+        links += [(i, int(j)) for j in near[first]]
+        label[np.isin(label, others)] = label[i]
+    return links
+
+
+def _overlapping(wide: DataFrame) -> DataFrame:
+    """The members of wide buckets: key, node, component and n. Buckets that overlap have one key if that saves pairs."""
+    clusters = component_labels(wide.select(F.col("centre.node").alias("u"), F.col("node").alias("v")))
+    placed = wide.join(clusters.withColumnRenamed("component", "cluster"), "node")
+    apart = placed.groupBy("cluster", "key").agg(F.count(F.lit(1)).alias("size"))
+    apart = apart.groupBy("cluster").agg(F.sum(F.col("size").cast("double") * F.col("size")).alias("apart"))
+    members = placed.groupBy("cluster", "node").agg(F.first("component").alias("component"), F.first("n").alias("n"))
+    together = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).join(apart, "cluster")
+    joined = together.where(F.col("size").cast("double") * F.col("size") <= F.col("apart")).select("cluster")
+    rest = spread_join(placed, joined, "cluster", "node", "left_anti")
+    members = spread_join(members, joined, "cluster", "node").select(F.col("cluster").alias("key"), "node", "component", "n")
+    return members.unionByName(rest.select("key", "node", "component", "n"))
+
+
+def _link_wide(wide: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Links (u, v) that connect the members of wide buckets as all their similar pairs do.
+
+    Members are compared within their blocks first, then between blocks, so most
+    groups are known before the greater part of the work.
     """
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
-            least = [(x[:SKETCH] >> np.uint64(32)).astype(np.uint32) for x in shingle_sets(batch.column("text"), shingle)]
-            yield pa.record_batch({"node": batch.column("node"), "sketch": pa.array([x.tobytes() for x in least], pa.binary())})
-
-    # Similar sets share this part of all their values, or this many of two sketches of larger sets.
-    part, share = percent / (100 + percent), percent / 100
-    enough = SKETCH * share - 5 * (SKETCH * share * (1 - share)) ** 0.5
+            found = [x.tobytes() for x in shingle_sets(batch.column("text"), shingle)]
+            yield pa.record_batch({"node": batch.column("node"), "shingles": pa.array(found, pa.binary())})
 
     def compare(table: pa.Table) -> pa.Table:
         node, component, own = (table.column(x).to_numpy() for x in ("node", "component", "own"))
-        sketches = [np.frombuffer(x, np.uint32) for x in table.column("sketch").to_pylist()]
-        size = np.array([len(x) for x in sketches])
-        whole = size < SKETCH
-        # Two hashes of a set may agree in 32 bits, so one less is enough.
-        need = np.where(whole[:, None] & whole, part * (size[:, None] + size) - 1, enough)
-        alike = (_shared_counts(sketches) >= need) & (component[:, None] != component) & (node[:, None] < node)
+        sets = [np.frombuffer(x, np.uint64) for x in table.column("shingles").to_pylist()]
+        size = np.array([len(x) for x in sets])
+        shared = _shared_counts(sets).astype(np.int64)
+        alike = 100 * shared >= percent * (size[:, None] + size - shared)
         if own.min() != own.max():
             alike &= own[:, None] != own
-        u, v = np.nonzero(alike)
-        return pa.table({"u": node[u], "v": node[v]})
+        links = np.array(connecting_links(alike, component), np.int64).reshape(-1, 2)
+        return pa.table({"u": node[links[:, 0]], "v": node[links[:, 1]]})
+
+    members = stored(_overlapping(wide), "wide")
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("size"), F.sum("n").alias("shingles"))
+    blocks = F.ceil(F.greatest(F.col("size") / BLOCK, F.col("shingles") / BLOCK_SHINGLES))
+    members = spread_join(members, sizes.select("key", blocks.alias("blocks")), "key", "node")
+    members = stored(members.withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks"))).drop("n"), "blocks")
+    sets = members.select("node").distinct().join(texts, "node").select("node", "text")
+    sets = stored(sets.mapInArrow(list_shingles, "node bigint, shingles binary"), "shingles")
+    links = None
+    for within in (True, False):
+        first = F.col("own") if within else F.lit(0).cast("bigint")
+        last = F.col("own") if within else F.col("blocks") - 1
+        placed = members.withColumn("other", F.explode(F.sequence(first, last)))
+        if not within:
+            placed = placed.where("own != other")
+            if links is not None:
+                placed = _relabelled(placed, links)
+        placed = placed.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
+        placed = placed.join(sets, "node").select("key", "low", "high", "own", "node", "component", "shingles")
+        found = stored(placed.groupBy("key", "low", "high").applyInArrow(compare, "u bigint, v bigint"), "links")
+        links = found if links is None else links.unionByName(found)
+    return links
+
 
-    sketches = members.select("node").distinct().join(texts, "node").select("node", "text")
-    sketches = sketches.mapInArrow(sketch, "node bigint, sketch binary")
-    blocks = F.ceil(F.col("size") / BLOCK)
-    placed = members.withColumn("own", F.pmod(F.xxhash64("node"), blocks))
-    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), blocks - 1))).join(sketches, "node")
-    placed = placed.withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other"))
-    placed = placed.select("key", "low", "high", "own", "node", "component", "sketch")
-    return placed.groupBy("key", "low", "high").applyInArrow(compare, "u bigint, v bigint")
+def _relabelled(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Members with the component that the links, which join old components, put them in."""
+    old = members.select("node", "component").distinct()
+    within = old.select(F.col("component").alias("u"), F.col("node").alias("v"))
+    labels = component_labels(links.unionByName(within))
+    return members.drop("component").join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
 
 
 def near_duplicate_groups(
@@ -200,11 +243,9 @@ def near_duplicate_groups(
     A null or empty text, or one of white space, has no shingles and is a group
     of its own. Rows that repeat are documents of one group.
     """
-    spark = docs.sparkSession
-    work_root(spark)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     rows = rows.withColumn("text_hash", F.xxhash64("text"))
-    signed = _signed(rows, shingle).checkpoint().withColumn("row", F.monotonically_increasing_id())
+    signed = stored(_signed(rows, shingle).withColumn("row", F.monotonically_increasing_id()), "signatures")
 
     # Equal sets are one node, named after the first of their rows.
     nodes = signed.where("n_shingles > 0").groupBy("digest").agg(F.min("row").alias("node"))
@@ -213,12 +254,12 @@ def near_duplicate_groups(
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     members = buckets.join(shared, "key").withColumn("component", F.col("node"))
     # A node has at most BANDS rows. Its rank is low if it meets many others: copies meet their original most often.
-    members = members.withColumn("rank", -F.sum("size").over(Window.partitionBy("node"))).drop("size").checkpoint()
+    members = stored(members.withColumn("rank", -F.sum("size").over(Window.partitionBy("node"))).drop("size"), "buckets")
 
     wanted = members.select(F.col("node").alias("row")).distinct().join(firsts, "row")
     wanted = wanted.select(F.col("row").alias("node"), F.col("doc_id").alias("id"), "text_hash")
     same = rows["text_hash"].eqNullSafe(wanted["text_hash"]) & rows["doc_id"].eqNullSafe(wanted["id"])
-    texts = rows.join(wanted, same).select("node", "text").dropDuplicates(["node"]).checkpoint()
+    texts = stored(rows.join(wanted, same).select("node", "text").dropDuplicates(["node"]), "texts")
 
     n_nodes = members.select("node").distinct().count()
     links, pairs_before = None, float("inf")
@@ -231,7 +272,7 @@ def near_duplicate_groups(
             F.sum("size").alias("size"),
             (F.sum("size") * F.sum("size") - F.sum(F.col("size") * F.col("size"))).alias("apart"),
         )
-        stars = stars.where("apart > 0").checkpoint()
+        stars = stored(stars.where("apart > 0"), "stars")
         # Pairs from different groups; those of one group need no comparison.
         pairs_left = (stars.agg(F.sum("apart")).first()[0] or 0) / 2
         if not pairs_left:
@@ -247,14 +288,13 @@ def near_duplicate_groups(
             pairs = members.withColumn("other", F.col("centre"))
         alike = 100 * F.least("n", "other.n") >= percent * F.greatest("n", "other.n")
         pairs = pairs.where((F.col("component") != F.col("other.component")) & alike)
-        pairs = pairs.select(F.col("other.node").alias("u"), F.col("node").alias("v"))
-        if last:
-            wide = members.where(F.col("size") > NARROW)
-            pairs = pairs.unionByName(_compare_blocks(wide, texts, shingle, percent))
-        pairs = pairs.distinct()
-        found = _links(pairs, texts, shingle, percent).checkpoint()
+        pairs = pairs.select(F.col("other.node").alias("u"), F.col("node").alias("v")).distinct()
+        found = stored(_links(pairs, texts, shingle, percent), "links")
         links = found if links is None else links.unionByName(found)
         if last:
+            wide = members.where(F.col("size") > NARROW)
+            if not wide.isEmpty():
+                links = links.unionByName(_link_wide(wide, texts, shingle, percent))
             break
         # The centres have met all members of their buckets.
         labels = component_labels(links)
@@ -263,17 +303,19 @@ def near_duplicate_groups(
             .select("key", "node", "n", "rank")
             .join(labels, "node", "left")
             .withColumn("component", F.coalesce("component", "node"))
-            .checkpoint()
         )
+        members = stored(members, "buckets")
 
-    labelled = signed.select("doc_id", "text_hash", "n_shingles", "digest", "row").join(nodes, "digest", "left")
+    # Equal texts and large groups may hold most rows.
+    labelled = signed.select("doc_id", "text_hash", "n_shingles", "digest", "row")
+    labelled = spread_join(labelled, nodes, "digest", "row", "left")
     if links is not None:
-        labelled = labelled.join(component_labels(links), "node", "left")
+        labelled = spread_join(labelled, component_labels(links), "node", "row", "left")
     else:
         labelled = labelled.withColumn("component", F.col("node"))
     labelled = labelled.withColumn("group", F.coalesce("component", "node", "row"))
     least = labelled.groupBy("group").agg(F.min("doc_id").alias("component_id"))
-    return labelled.join(least, "group").select("doc_id", "text_hash", "n_shingles", "component_id", "group")
+    return spread_join(labelled, least, "group", "row").select("doc_id", "text_hash", "n_shingles", "component_id", "group")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:

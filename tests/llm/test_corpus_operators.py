@@ -108,6 +108,24 @@ def test_wide_buckets_of_near_duplicates_lose_no_link(spark, monkeypatch, block)
     assert sorted(((r.doc_id, r.n_shingles, r.component_id) for r in found), key=repr) == expected
 
 
+def test_connecting_links_join_what_all_links_join():
+    draw = np.random.default_rng(1)
+    for density in (0.005, 0.02, 0.2):
+        alike = draw.random((80, 80)) < density
+        alike |= alike.T
+        component = draw.integers(0, 60, 80)
+
+        def groups(links):
+            label = component.copy()
+            for i, j in links:
+                label[label == label[j]] = label[i]
+            return {tuple(np.flatnonzero(label == x)) for x in label}
+
+        links = near_duplicates.connecting_links(alike, component)
+        assert groups(links) == groups(np.argwhere(alike))
+        assert len(links) == len(set(component)) - len(groups(links))
+
+
 @pytest.mark.parametrize("chunk_bytes", [1 << 20, 500])
 def test_repeats_equal_brute_force(docs, texts, monkeypatch, chunk_bytes):
     monkeypatch.setattr(chunks, "CHUNK_BYTES", chunk_bytes)
