@@ -72,8 +72,10 @@ def mix_sources(
 
     Null and empty texts have size 0 and weigh nothing. Documents without a
     source form one. Rows that repeat are separate documents. The same rows and
-    seed give the same mix.
+    seed give the same mix. Columns of the documents with the names of those added, or
+    named source_rows, are replaced.
     """
+    docs = docs.drop("size", "source_size", "source_rows", "target", "copies")
     sized = docs.withColumn("size", F.regexp_count(F.coalesce(F.col(text), F.lit("")), F.lit(WORD)).cast("bigint"))
     sizes = sized.groupBy(source).agg(
         F.sum("size").alias("source_size"), F.count(F.lit(1)).alias("source_rows")

@@ -164,15 +164,19 @@ def connecting_links(alike: np.ndarray, component: np.ndarray) -> list[tuple[int
 def _overlapping(wide: DataFrame) -> DataFrame:
     """The members of wide buckets: key, node, component and n. Buckets that overlap have one key if that saves pairs."""
     clusters = component_labels(wide.select(F.col("centre.node").alias("u"), F.col("node").alias("v")))
-    placed = wide.join(clusters.withColumnRenamed("component", "cluster"), "node")
-    apart = placed.groupBy("cluster", "key").agg(F.count(F.lit(1)).alias("size"))
-    apart = apart.groupBy("cluster").agg(F.sum(F.col("size").cast("double") * F.col("size")).alias("apart"))
-    members = placed.groupBy("cluster", "node").agg(F.first("component").alias("component"), F.first("n").alias("n"))
-    together = members.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).join(apart, "cluster")
+    clusters = clusters.withColumnRenamed("component", "cluster")
+    nodes = wide.groupBy("node").agg(F.first("component").alias("component"), F.first("n").alias("n"))
+    nodes = stored(nodes.join(clusters, "node"), "clusters")
+    buckets = wide.groupBy("key").agg(F.first("centre.node").alias("node"), F.first("size").alias("size"))
+    buckets = stored(buckets.join(clusters, "node").drop("node"), "clusters")
+
+    apart = buckets.groupBy("cluster").agg(F.sum(F.col("size").cast("double") * F.col("size")).alias("apart"))
+    together = nodes.groupBy("cluster").agg(F.count(F.lit(1)).alias("size")).join(apart, "cluster")
     joined = together.where(F.col("size").cast("double") * F.col("size") <= F.col("apart")).select("cluster")
-    rest = spread_join(placed, joined, "cluster", "node", "left_anti")
-    members = spread_join(members, joined, "cluster", "node").select(F.col("cluster").alias("key"), "node", "component", "n")
-    return members.unionByName(rest.select("key", "node", "component", "n"))
+    as_one = spread_join(nodes, joined, "cluster", "node").select(F.col("cluster").alias("key"), "node", "component", "n")
+    single = spread_join(buckets, joined, "cluster", "key", "left_anti").select("key")
+    rest = wide.join(single, "key", "left_semi").select("key", "node", "component", "n")
+    return as_one.unionByName(rest)
 
 
 def _link_wide(wide: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
