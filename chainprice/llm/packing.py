@@ -33,6 +33,8 @@ from chainprice.sources.tables import work_path
 
 #: Bytes of text that are encoded at once.
 BLOCK_BYTES = 1 << 20
+#: Bytes that a task holds back before it writes them to its file of ids.
+ROW_GROUP_BYTES = 1 << 24
 #: Bits of a slot's key that hold the rank.
 RANK_BITS = 48
 
@@ -117,9 +119,10 @@ def _pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, by_word
                     "nth": pa.array(nth),
                 }
             )
+        pa.default_memory_pool().release_unused()  # the worker waits for its next task
 
     path = work_path(docs.sparkSession, "pieces")
-    docs.mapInArrow(encode, PIECES).write.parquet(path)
+    docs.mapInArrow(encode, PIECES).write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return docs.sparkSession.read.schema(PIECES).parquet(path)
 
 

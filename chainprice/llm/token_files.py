@@ -35,7 +35,7 @@ STRIDE = 512
 #: Bytes of text in a block; a longer text has a block of its own.
 BLOCK_BYTES = 1 << 20
 #: Words and spellings whose ids a worker remembers, at about 200 bytes each.
-REMEMBERED = 3 << 18
+REMEMBERED = 3 << 17
 
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 SCHEMA = (
