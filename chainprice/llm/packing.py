@@ -32,7 +32,7 @@ from chainprice.llm.words import slices
 from chainprice.sources.tables import work_path
 
 #: Bytes of text that are encoded at once.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 #: Bytes that a task holds back before it writes them to its file of ids.
 ROW_GROUP_BYTES = 1 << 24
 #: Bits of a slot's key that hold the rank.
@@ -91,7 +91,8 @@ def _pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, by_word
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part = cached_encoder(tokenizer, by_word), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
-        for batch in slices(batches, "text", BLOCK_BYTES):
+
+        def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
             ids, sizes = encoder(batch.column("text"))
             data = memoryview(np.insert(ids, np.cumsum(sizes), end_id).astype("<u4")).cast("B")
             sizes = sizes + 1
@@ -106,8 +107,8 @@ def _pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, by_word
             ranked = length[order]
             nth = np.empty(len(doc), np.int64)
             nth[order] = np.arange(len(doc)) - np.searchsorted(ranked, ranked) + seen[ranked]
-            seen += np.bincount(length, minlength=capacity + 1)
-            yield pa.record_batch(
+            seen[:] += np.bincount(length, minlength=capacity + 1)
+            return pa.record_batch(
                 {
                     "doc_id": batch.column("doc_id").take(pa.array(doc)),
                     "piece": pa.array(piece, pa.int32()),
@@ -119,6 +120,9 @@ def _pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, by_word
                     "nth": pa.array(nth),
                 }
             )
+
+        for batch in slices(batches, "text", BLOCK_BYTES):
+            yield cut(batch)
         pa.default_memory_pool().release_unused()  # the worker waits for its next task
 
     path = work_path(docs.sparkSession, "pieces")
