@@ -81,7 +81,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
         F.size("items").cast("bigint").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         "contaminated",
-        "longest_hit",
+        "longest_match",
+        "matches",
     )
 
 

@@ -122,6 +122,47 @@ def test_benchmark_leaks_equal_brute_force(spark, rows):
     assert not any(r.contaminated for r in find_passages(docs, benchmark.limit(0)).collect())
 
 
+def longest_matches(text, items, window=10):
+    """The longest verbatim match of each item, by trying every pair of places."""
+
+    def words(text):
+        return re.findall(r"[a-z0-9]+", (text or "").lower())
+
+    own, found = words(text), []
+    for item, item_text in items:
+        theirs = words(item_text)
+        best = (0, 0, 0)
+        for i in range(len(own)):
+            for j in range(len(theirs)):
+                n = 0
+                while i + n < len(own) and j + n < len(theirs) and own[i + n] == theirs[j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        if theirs and best[0] >= min(window, len(theirs)):
+            found.append((item, -best[1], -best[2], best[0]))
+    return sorted(found)
+
+
+@pytest.mark.parametrize("block_chars", [1 << 20, 150])
+def test_longest_matches_have_their_places(spark, block_chars):
+    """Made-up items of few different words, so that they repeat inside; two stand side by side in each document."""
+    draw = random.Random(4)
+    items = [(f"i{k}", passage(draw, n, "kl")) for k, n in enumerate([3, 10, 12, 25, 40, 40])]
+    texts = []
+    for i in range(40):
+        parts = [draw.choice(items)[1].split() for _ in range(2)]
+        texts.append((i, " ".join([*parts[0][draw.randint(0, 9) :], *parts[1][: draw.randint(5, 40)], passage(draw, 5, "kl")])))
+    docs = spark.createDataFrame([*texts, (99, None)], "doc_id bigint, text string")
+    benchmark = spark.createDataFrame(items, "item_id string, text string")
+    rows = find_passages(docs, benchmark, block_chars=block_chars).collect()
+    assert len(rows) == 41 and sum(r.longest_match > 10 for r in rows) > 20
+    for r in rows:
+        expected = longest_matches(r.text, items)
+        assert sorted(tuple(m) for m in r.matches) == expected
+        assert r.longest_match == max((m[3] for m in expected), default=0)
+        assert (r.n_words, r.n_hit, r["items"]) == leaks(r.text, items)
+
+
 def test_url_verdicts_equal_trying_all_rules(spark):
     draw = random.Random(6)
     host = lambda: ".".join(draw.choice(["a", "b", "net", "org"]) for _ in range(draw.randint(1, 4)))
