@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from chainprice.jobs.items import SERIES_MONTH, item_links
+from chainprice.plans.history import ValueHistory
 from chainprice.plans.incremental import MaintainedIndex
 from chainprice.plans.panel import CurrentValuePanel
 from chainprice.sources import work_path
@@ -48,3 +49,33 @@ def item_panel_upsert(spark: SparkSession, folder: str, root: str | None = None)
     panel = CurrentValuePanel(spark, root or work_path(spark, "item_panel"), SERIES_MONTH)
     catch_up(panel, item_links(spark, folder))
     return panel.table()
+
+
+def item_link_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every value that an item link has had, with the time it was in force, from a history stored batch by batch."""
+    history = ValueHistory(spark, root or work_path(spark, "item_link_history"), SERIES_MONTH)
+    catch_up(history, item_links(spark, folder))
+    return history.versions()
+
+
+ITEM_LINK_HISTORY_SQL = """
+WITH publications AS (
+    SELECT country, item, year, month, published_at, max(index) AS index
+    FROM item_links
+    GROUP BY ALL
+),
+marked AS (
+    SELECT *, row_number() OVER series = 1 OR index IS DISTINCT FROM lag(index) OVER series AS is_new
+    FROM publications
+    WINDOW series AS (PARTITION BY country, item, year, month ORDER BY published_at)
+),
+versions AS (
+    SELECT *, sum(is_new::INT) OVER (PARTITION BY country, item, year, month ORDER BY published_at) AS version
+    FROM marked
+)
+SELECT country, item, year, month, any_value(index) AS index, min(published_at) AS valid_from,
+    lead(min(published_at)) OVER (PARTITION BY country, item, year, month ORDER BY version) AS valid_to,
+    count(*) AS publications
+FROM versions
+GROUP BY country, item, year, month, version
+"""

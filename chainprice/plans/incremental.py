@@ -14,6 +14,9 @@ affected (series, year) rows with the same plan as the full calculation, and
 stores just these. The result after any sequence of steps equals the full
 calculation over all rows applied so far, and merging several pending batches
 into one step gives the same state as applying them one after another.
+
+After every ``MERGE_WIDTH`` steps, their stored rows are merged into one folder (see
+``BatchLedger``), so a table that has taken thousands of steps still opens few.
 """
 
 from __future__ import annotations
@@ -30,6 +33,8 @@ from chainprice.sources.store import StepTable
 from chainprice.sources.tables import work_root
 
 SERIES = ("country", "item")
+#: Stored steps that are merged into one.
+MERGE_WIDTH = 10
 INDEX_PLANS: dict[str, Callable[..., DataFrame]] = {
     "quarter": indices.quarter_index,
     "ytd": indices.ytd_index,
@@ -50,7 +55,7 @@ def null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Colu
 
 
 class BatchedTable:
-    """Common batch bookkeeping: pending batches, resuming unfinished steps, applying steps."""
+    """Common batch bookkeeping: pending batches, resuming unfinished steps, applying and merging steps."""
 
     def __init__(self, spark: SparkSession, root: str, published_at: str = "published_at"):
         self.spark = spark
@@ -65,7 +70,7 @@ class BatchedTable:
     def pending(self, rows: DataFrame) -> list[str]:
         """Batches present in ``rows`` and not yet committed, in ascending order."""
         seen = {r[0] for r in rows.select(self.batch_of().alias("b")).distinct().collect()}
-        return sorted(seen - self.ledger.committed())
+        return sorted(seen - self.ledger.refresh().committed())
 
     def resume(self, rows: DataFrame) -> None:
         """Re-run every step that started but did not commit, with exactly its batches."""
@@ -90,6 +95,7 @@ class BatchedTable:
             self.ledger.begin(step, [step])
             self.write_step(rows, step)
             self.ledger.commit(step, [step])
+            self.merge()
 
     def _run_step(self, rows: DataFrame, step: str, batches: list[str]) -> None:
         self.ledger.begin(step, batches)
@@ -99,10 +105,25 @@ class BatchedTable:
         days = rows.where((F.col(self.published_at) >= first) & (F.col(self.published_at) < last))
         self.write_step(days.where(self.batch_of().isin(batches)), step)
         self.ledger.commit(step, batches)
+        self.merge()
+
+    def merge(self, width: int = MERGE_WIDTH) -> None:
+        """Merge the stored rows of the last steps, as long as ``width`` of the same size are there.
+
+        A merge counts once it is complete; until then, readers see the steps it merges.
+        """
+        while steps := self.ledger.due_for_merge(width):
+            number = self.ledger.next_number()
+            self.merge_steps(steps, number)
+            self.ledger.commit_merge(number, steps)
 
     def write_step(self, rows: DataFrame, step: str) -> None:
         raise NotImplementedError
 
+    def merge_steps(self, steps: list[int], number: int) -> None:
+        """Store what readers need of the given steps under a new number."""
+        raise NotImplementedError
+
 
 class MaintainedIndex(BatchedTable):
     """A per-series index table (quarter or year-to-date) maintained step by step."""
@@ -129,6 +150,13 @@ class MaintainedIndex(BatchedTable):
         fresh = fresh.join(affected, null_safe_on(fresh, affected, [*k, "year"]), "left_semi")
         self._results().write(number, fresh)
 
+    def merge_steps(self, steps: list[int], number: int) -> None:
+        schema = self.spark.read.parquet(f"{self.root}/links/step={steps[-1]}").schema
+        links = StepTable(self.spark, f"{self.root}/links", schema)
+        links.write(number, links.read(steps))
+        results = self._results()
+        results.write(number, results.newest([*self.keys, "year"], steps))
+
     def _results(self) -> StepTable:
         keys = ", ".join(f"`{k}` string" for k in self.keys)
         columns = {"quarter": ("year int", keys, *indices.QUARTERS), "ytd": (keys, "year int", *indices.YTD_MONTHS)}
@@ -137,4 +165,4 @@ class MaintainedIndex(BatchedTable):
 
     def result(self) -> DataFrame:
         """The stored index, with the columns of the full calculation."""
-        return self._results().newest([*self.keys, "year"], self.ledger.steps())
+        return self._results().newest([*self.keys, "year"], self.ledger.refresh().steps())

@@ -46,5 +46,8 @@ class CurrentValuePanel(BatchedTable):
     def write_step(self, rows: DataFrame, step: str) -> None:
         self._stored().write(self.ledger.number(step), self._reduce(rows.select(*self._cols())))
 
+    def merge_steps(self, steps: list[int], number: int) -> None:
+        self._stored().write(number, self._reduce(self._stored().read(steps).select(*self._cols())))
+
     def table(self) -> DataFrame:
-        return self._reduce(self._stored().read(self.ledger.steps()).select(*self._cols()))
+        return self._reduce(self._stored().read(self.ledger.refresh().steps()).select(*self._cols()))

@@ -5,6 +5,10 @@ step's. Readers take committed steps only, so what a stop left half written is
 never seen, and the step's next run replaces it. Where several steps hold a row
 of the same key, the reader chooses, by the step's number or by the rows.
 
+Only the folders of the steps asked for are opened. Steps that were merged into a
+later one cost readers nothing, though their folders stay for those who still read
+them.
+
 Paths go through the Hadoop file system of the session, so the same code
 works on local disks, HDFS and object stores.
 """
@@ -18,6 +22,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def folder_numbers(spark: SparkSession, path: str) -> list[int]:
+    """Names of the numbered folders in a folder that hold a complete file, in ascending order; none if it is missing."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = files.globStatus(jvm.org.apache.hadoop.fs.Path(root, "*/part-*"))
+    return sorted({int(status.getPath().getParent().getName()) for status in found or []})
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -37,15 +50,15 @@ class StepTable:
         names = [field.name for field in self.schema]
         rows.select(*names).write.mode("overwrite").parquet(f"{self.path}/step={number}")
 
-    def read(self, steps: Collection[int] | None = None) -> DataFrame:
-        """Rows of the given steps, or of all, with their step; no rows if none was stored."""
+    def read(self, steps: Collection[int]) -> DataFrame:
+        """Rows of the given steps, which have all been stored, with their step; no rows without steps."""
         schema = T.StructType([*self.schema, T.StructField("step", T.LongType())])
-        if not path_exists(self.spark, self.path) or (steps is not None and not steps):
+        if not steps:
             return self.spark.createDataFrame([], schema)
-        stored = self.spark.read.schema(schema).parquet(self.path)
-        return stored if steps is None else stored.where(F.col("step").isin(sorted(steps)))
+        folders = [f"{self.path}/step={number}" for number in sorted(steps)]
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def newest(self, keys: Sequence[str], steps: Collection[int] | None = None) -> DataFrame:
+    def newest(self, keys: Sequence[str], steps: Collection[int]) -> DataFrame:
         """For each key, the row that the last of the steps stored."""
         names = [field.name for field in self.schema]
         row = F.struct(*[n for n in names if n not in keys])

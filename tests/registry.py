@@ -63,6 +63,7 @@ QUERIES = {
     "latest_links_stream": streams.latest_links_stream,
     "link_arrivals_stream": streams.link_arrivals_stream,
     "stream_quarantine_links": streams.stream_quarantine_links,
+    "item_link_history": maintained.item_link_history,
     "fixed_base_price_index": inflation.fixed_base_price_index,
     "inflation_by_product_group": inflation.inflation_by_product_group,
     "imputed_item_links": inflation.imputed_item_links,
@@ -72,6 +73,7 @@ QUERIES = {
 }
 
 REFERENCE_SQL = ORACLES | {
+    "item_link_history": maintained.ITEM_LINK_HISTORY_SQL,
     "fixed_base_price_index": inflation.FIXED_BASE_PRICE_INDEX_SQL,
     "inflation_by_product_group": inflation.INFLATION_BY_PRODUCT_GROUP_SQL,
     "imputed_item_links": inflation.IMPUTED_ITEM_LINKS_SQL,

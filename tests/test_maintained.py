@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from chainprice.operators.resolve import latest_links
 from chainprice.plans import indices
+from chainprice.plans.history import ValueHistory
 from chainprice.plans.incremental import MaintainedIndex
 from chainprice.plans.panel import CurrentValuePanel
 
 SCHEMA = "country string, item string, year int, month int, index double, published_at timestamp_ntz"
+KEYS = ("country", "item", "year", "month")
 
 
 def feed(spark):
@@ -113,3 +115,74 @@ def test_panel_matches_latest_links(spark, tmp_path):
         panel.apply(links, [b])
     expected = latest_links(links, keys=("country", "item", "year", "month"), count_as=None)
     same(panel.table(), expected)
+
+
+def many_days(spark, days):
+    """Made-up links: each day publishes two, which revise earlier ones now and then."""
+    at = dt.datetime(2021, 1, 1, 8)
+    rows = [("A", f"i{d % 3}", 2020, d % 5 + 1, 1 + (d // 4) / 100, at + dt.timedelta(days=d)) for d in range(days)]
+    return spark.createDataFrame(rows + [("B", "i1", None, 7, None, r[5]) for r in rows], SCHEMA)
+
+
+def test_merged_steps_give_the_same_tables(spark, tmp_path):
+    links = many_days(spark, 9)
+    index = MaintainedIndex(spark, str(tmp_path / "q"), "quarter")
+    panel = CurrentValuePanel(spark, str(tmp_path / "panel"), KEYS)
+    for table in (index, panel):
+        for b in table.pending(links):
+            table.apply(links, [b])
+            table.merge(width=2)
+        assert len(table.ledger.steps()) <= 4  # nine steps leave at most one of each power of two
+        again = type(table)(spark, table.root, *(["quarter"] if table is index else [KEYS]))
+        assert again.pending(links) == [] and again.ledger.steps() == table.ledger.steps()
+    same(index.result(), indices.quarter_index(links, keys=("country", "item")))
+    same(panel.table(), latest_links(links, keys=KEYS, count_as=None))
+
+
+@pytest.mark.parametrize("stop", ["merge_steps", "commit_merge"])
+def test_a_stop_inside_a_merge_loses_nothing(spark, tmp_path, monkeypatch, stop):
+    links = many_days(spark, 4)
+    history = ValueHistory(spark, str(tmp_path / "h"), KEYS)
+    *days, last = history.pending(links)
+    for b in days:
+        history.apply(links, [b])
+    before = rows(history.versions())
+
+    def fail(steps, number):
+        # Half of the rows are written, then the process ends.
+        spark.createDataFrame([], links.schema).write.parquet(f"{history.root}/panel/step={number}")
+        raise KeyboardInterrupt
+
+    def fail_at_commit(number, steps):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        if stop == "merge_steps":
+            patch.setattr(history, stop, fail)
+        else:
+            patch.setattr(history.ledger, stop, fail_at_commit)
+        history.merge(width=3)
+    again = ValueHistory(spark, history.root, KEYS)
+    assert rows(again.versions()) == before
+    again.apply(links, [last])
+    again.merge(width=3)
+    assert len(again.ledger.steps()) == 1
+    whole = ValueHistory(spark, str(tmp_path / "whole"), KEYS)
+    whole.apply(links, [*days, last])
+    same(again.versions(), whole.versions())
+
+
+def test_history_at_any_time_equals_the_links_published_until_then(spark, tmp_path):
+    links = feed(spark)
+    history = ValueHistory(spark, str(tmp_path / "h"), KEYS)
+    batches = history.pending(links)
+    for b in [*reversed(batches), batches[0]]:  # order and repetition don't matter
+        history.apply(links, [b])
+    versions = history.versions().cache()
+    for day, hour in [(1, 8), (1, 9), (3, 12), (5, 9), (6, 0)]:
+        time = dt.datetime(2020, 3, day, hour)
+        at = F.lit(time).cast("timestamp_ntz")
+        known = latest_links(links.where(F.col("published_at") <= at), keys=KEYS, count_as=None)
+        same(history.as_of(time), known)
+        valid = versions.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
+        same(valid.select(*KEYS, "index"), known.select(*KEYS, "index"))
