@@ -283,3 +283,68 @@ SELECT country, currency, CAST(lag AS INT) AS lag, count(*) AS months,
     CASE WHEN min(price) < max(price) AND min(rate) < max(rate) THEN corr(price, rate) END AS correlation
 FROM pairs GROUP BY ALL
 """
+
+
+# ---------------------------------------------------------------- core inflation
+
+
+def core_inflation(spark: SparkSession, folder: str, trim: int = 10) -> DataFrame:
+    """Median and trimmed mean of each country's price changes, which a few extreme ones don't move.
+
+    ``trim`` percent of a month's links, rounded down, are left out at each end.
+    ``annual`` multiplies the trimmed means of twelve calendar months and is null if
+    one of them has no link. ``rising`` and ``falling`` count links above and below 1.
+
+    Equal links are counted first, so sorting a month's links takes one row for each
+    different value, not one for each series.
+    """
+    if not 0 <= trim < 50:
+        raise ValueError("trim must be at least 0 and less than 50 percent")
+    values = current_ratios(item_links(spark, folder)).groupBy("country", "period", "link").agg(F.count(F.lit(1)).alias("n"))
+    month = Window.partitionBy("country", "period")
+    placed = values.withColumns(
+        {
+            "end": F.sum("n").over(month.orderBy("link").rowsBetween(Window.unboundedPreceding, 0)),
+            "series": F.sum("n").over(month),
+        }
+    ).withColumns({"first": F.col("end") - F.col("n"), "cut": F.floor(F.col("series") * trim / 100)})
+
+    def holds(place: Column) -> Column:
+        return ((F.col("first") <= place) & (place < F.col("end"))).cast("int")
+
+    middle = holds(F.floor((F.col("series") - 1) / 2)) + holds(F.floor(F.col("series") / 2))
+    left = F.greatest(F.least("end", F.col("series") - F.col("cut")) - F.greatest("first", "cut"), F.lit(0))
+    monthly = placed.groupBy("country", "period").agg(
+        F.sum("n").alias("series"),
+        (F.sum(F.col("link") * middle) / 2).alias("median"),
+        (F.sum(F.col("link") * left) / F.sum(left)).alias("trimmed"),
+        F.sum(F.when(F.col("link") > 1, F.col("n")).otherwise(0)).alias("rising"),
+        F.sum(F.when(F.col("link") < 1, F.col("n")).otherwise(0)).alias("falling"),
+    )
+    year = Window.partitionBy("country").orderBy("period").rangeBetween(-11, 0)
+    annual = F.when(F.count(F.lit(1)).over(year) == 12, F.exp(F.sum(F.log("trimmed")).over(year)))
+    return monthly.select(
+        "country", *_year_month(), "series", "median", "trimmed", "rising", "falling", annual.alias("annual")
+    )
+
+
+CORE_INFLATION_SQL = f"""
+WITH {RATIOS_SQL},
+placed AS (
+    SELECT country, period, link, row_number() OVER (PARTITION BY country, period ORDER BY link) AS place,
+        count(*) OVER (PARTITION BY country, period) AS series
+    FROM ratios
+),
+monthly AS (
+    SELECT country, period, count(*) AS series, median(link) AS median,
+        avg(link) FILTER (place > series * 10 // 100 AND place <= series - series * 10 // 100) AS trimmed,
+        count(*) FILTER (link > 1) AS rising, count(*) FILTER (link < 1) AS falling
+    FROM placed
+    GROUP BY country, period
+)
+SELECT m.country, CAST(m.period // 12 AS INT) AS year, CAST(m.period % 12 + 1 AS INT) AS month, m.series, m.median, m.trimmed,
+    m.rising, m.falling, CASE WHEN count(*) = 12 THEN product(y.trimmed) END AS annual
+FROM monthly m
+JOIN monthly y ON y.country = m.country AND y.period BETWEEN m.period - 11 AND m.period
+GROUP BY ALL
+"""

@@ -140,3 +140,53 @@ def quarter_index_by_lineage(spark: SparkSession, folder: str) -> DataFrame:
         "lineage", F.coalesce(F.col("lineage"), F.col("item"))
     )
     return indices.quarter_index(relabelled, keys=("country", "lineage"))
+
+
+def code_change_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Which entries of the variety replacement list the published links support.
+
+    A replacement is plausible if the new code's first month follows the old code's
+    last one. Of several plausible successors of a code, the earliest is accepted, then
+    the least code. So accepted entries give each code at most one successor and form
+    no cycle.
+    """
+    changes = load_table(spark, folder, "code_changes").groupBy("country", "old_item", "new_item")
+    entries = changes.agg(F.count(F.lit(1)).alias("entries"))
+    month = F.make_date("year", "month", F.lit(1))
+    dated = item_links(spark, folder).where(F.col("year").isNotNull() & F.col("month").between(1, 12))
+    months = dated.groupBy(*SERIES).agg(F.min(month).alias("new_first"), F.max(month).alias("old_last"))
+    found = entries.join(months.select("country", F.col("item").alias("old_item"), "old_last"), ["country", "old_item"], "left")
+    found = found.join(months.select("country", F.col("item").alias("new_item"), "new_first"), ["country", "new_item"], "left")
+    this = F.struct("new_first", "new_item")
+    best = F.min(F.when(F.col("new_first") > F.col("old_last"), this)).over(Window.partitionBy("country", "old_item"))
+    status = (
+        F.when(F.col("old_last").isNull() | F.col("new_first").isNull(), "no links")
+        .when(F.col("new_first") <= F.col("old_last"), "wrong order")
+        .when(best < this, "split")
+        .otherwise("accepted")
+    )
+    return found.select("country", "old_item", "new_item", "entries", "old_last", "new_first", status.alias("status"))
+
+
+CODE_CHANGE_AUDIT_SQL = """
+WITH months AS (
+    SELECT country, item, make_date(year, month, 1) AS month FROM item_links WHERE year IS NOT NULL AND month BETWEEN 1 AND 12
+),
+entries AS (
+    SELECT country, old_item, new_item, count(*) AS entries,
+        (SELECT max(month) FROM months m WHERE m.country = c.country AND m.item = c.old_item) AS old_last,
+        (SELECT min(month) FROM months m WHERE m.country = c.country AND m.item = c.new_item) AS new_first
+    FROM code_changes c
+    GROUP BY country, old_item, new_item
+)
+SELECT *, CASE
+    WHEN old_last IS NULL OR new_first IS NULL THEN 'no links'
+    WHEN new_first <= old_last THEN 'wrong order'
+    WHEN EXISTS (
+        SELECT 1 FROM entries o
+        WHERE o.country = e.country AND o.old_item = e.old_item AND o.new_first > o.old_last
+            AND (o.new_first < e.new_first OR o.new_first = e.new_first AND o.new_item < e.new_item)
+    ) THEN 'split'
+    ELSE 'accepted' END AS status
+FROM entries e
+"""

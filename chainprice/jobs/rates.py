@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from chainprice.plans import indices
+from chainprice.plans.oracles import LATEST_CURRENCY_RATES
 from chainprice.sources import load_table
 
 
@@ -120,3 +121,40 @@ def cross_rates(spark: SparkSession, folder: str, base: str = "QCU") -> DataFram
     return others.join(base_days, "rate_date").select(
         "currency", "rate_date", (F.col("day_rate") / F.col("_base")).alias("cross_rate")
     )
+
+
+def official_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """One rate per currency for every calendar day between its first and last quote.
+
+    A day's rate is the median of the desks' current quotes, so no single desk can move
+    it far. Days without quotes, such as holidays, take the last day that has some; its
+    date is ``quote_date``. Each quoted day is repeated until the next one, so no
+    calendar has to be joined.
+    """
+    quotes = current_quotes(load_table(spark, folder, "currency_rates"))
+    usable = quotes.where((F.col("rate") > 0) & (F.col("rate") < float("inf")) & (F.col("nominal") > 0))
+    days = usable.groupBy("currency", F.col("rate_date").alias("quote_date")).agg(
+        F.median("unit_rate").alias("rate"), F.count(F.lit(1)).alias("sources")
+    )
+    following = F.lead("quote_date").over(Window.partitionBy("currency").orderBy("quote_date"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("quote_date"))
+    filled = days.withColumn("last", last).withColumn("rate_date", F.explode(F.sequence("quote_date", "last")))
+    return filled.select("currency", "rate_date", "quote_date", "rate", "sources")
+
+
+#: Reference SQL for DuckDB: a calendar for each currency, joined to the last quoted day.
+OFFICIAL_DAILY_RATES_SQL = f"""
+WITH quoted AS (
+    SELECT currency, rate_date AS quote_date, median(unit_rate) AS rate, count(*) AS sources
+    FROM ({LATEST_CURRENCY_RATES})
+    WHERE isfinite(rate) AND rate > 0 AND nominal > 0
+    GROUP BY ALL
+),
+calendar AS (
+    SELECT currency, CAST(unnest(generate_series(min(quote_date), max(quote_date), INTERVAL 1 DAY)) AS DATE) AS rate_date
+    FROM quoted
+    GROUP BY currency
+)
+SELECT c.currency, c.rate_date, q.quote_date, q.rate, q.sources
+FROM calendar c ASOF JOIN quoted q ON q.currency = c.currency AND q.quote_date <= c.rate_date
+"""

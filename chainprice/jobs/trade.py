@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from chainprice.jobs.rates import monthly_averages
-from chainprice.plans.oracles import TURNOVER_CONVERTED
+from chainprice.plans.oracles import CURRENT_TRADE, MONTHLY_AVERAGE_RATES, TURNOVER_CONVERTED
 from chainprice.sources import load_table
+from chainprice.sources.tables import stored
 
 RECORD = ("country", "partner", "commodity", "flow", "year", "month")
 
@@ -155,3 +156,92 @@ SELECT exporter, importer, year, exports, imports,
     coalesce(e.missing, 0) + coalesce(i.missing, 0) AS unconverted, imports - exports AS gap
 FROM exported e FULL JOIN imported i USING (exporter, importer, year)
 """
+
+
+def partner_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly exports and imports of each country with each partner, in the country's own currency; positive ones only.
+
+    Records in another currency are converted at the month's average rates of both. A
+    record without both rates, a finite value or a partner abroad is left out.
+    """
+    value = F.col("value")
+    current = current_trade(load_table(spark, folder, "trade_turnover")).where(
+        (F.abs(value) < float("inf")) & (F.col("partner") != F.col("country"))
+    )
+    own = load_table(spark, folder, "economies").select("country", F.upper("currency").alias("own"))
+    averages = monthly_averages(load_table(spark, folder, "currency_rates"))
+    records = current.join(own, "country").withColumn("sent", F.upper("currency"))
+    for of in ("sent", "own"):
+        rates = averages.select(F.col("currency").alias(of), "year", "month", F.col("avg_unit_rate").alias(f"{of}_rate"))
+        records = records.join(rates, [of, "year", "month"], "left")
+    converted = F.when(F.col("sent") == F.col("own"), value).otherwise(value * F.col("sent_rate") / F.col("own_rate"))
+    yearly = records.groupBy("country", "partner", "flow", "year").agg(F.sum(converted).alias("value"))
+    return yearly.where(value > 0)
+
+
+def third_market_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each country trades with every other one, and competes with it in third markets, by year.
+
+    The third-market weight is the competitor's share of what a market imports from
+    others than the country, averaged over markets by the country's exports to them. It
+    joins yearly totals by market, so its size depends on the number of countries, not on
+    that of trade records.
+    """
+    flows = stored(partner_flows(spark, folder), "partner_flows")
+    exports, imports = (flows.where(F.col("flow") == flow).drop("flow") for flow in ("export", "import"))
+    sold = exports.select("country", F.col("partner").alias("market"), "year", F.col("value").alias("sold"))
+    bought = imports.select(F.col("country").alias("market"), F.col("partner").alias("competitor"), "year", "value")
+    rivals = sold.join(bought, ["market", "year"]).where(F.col("competitor") != F.col("country"))
+    market = F.sum("value").over(Window.partitionBy("country", "market", "year"))
+    weights = {
+        "import_weight": imports.withColumnRenamed("partner", "competitor"),
+        "export_weight": exports.withColumnRenamed("partner", "competitor"),
+        "third_market_weight": rivals.withColumn("value", F.col("sold") * F.col("value") / market),
+    }
+    parts = [part.select("country", "competitor", "year", F.lit(name).alias("weight"), "value") for name, part in weights.items()]
+    of_weight = [F.sum(F.when(F.col("weight") == name, F.col("value")).otherwise(0.0)).alias(name) for name in weights]
+    pairs = parts[0].unionByName(parts[1]).unionByName(parts[2]).groupBy("country", "competitor", "year").agg(*of_weight)
+    total = Window.partitionBy("country", "year")
+    shares = [
+        F.when(F.sum(name).over(total) > 0, F.col(name) / F.sum(name).over(total)).otherwise(0.0).alias(name) for name in weights
+    ]
+    return pairs.select("country", "competitor", "year", *shares)
+
+
+#: Reference SQL for DuckDB: each weight from its own definition, for every pair of countries that occurs.
+THIRD_MARKET_WEIGHTS_SQL = f"""
+WITH averages AS ({MONTHLY_AVERAGE_RATES}),
+records AS (
+    SELECT t.country, t.partner, t.flow, t.year,
+        CASE WHEN upper(t.currency) = upper(e.currency) THEN t.value ELSE t.value * s.avg_unit_rate / o.avg_unit_rate END AS value
+    FROM ({CURRENT_TRADE}) t
+    JOIN economies e ON e.country = t.country
+    LEFT JOIN averages s ON s.currency = upper(t.currency) AND s.year = t.year AND s.month = t.month
+    LEFT JOIN averages o ON o.currency = upper(e.currency) AND o.year = t.year AND o.month = t.month
+    WHERE isfinite(t.value) AND t.partner <> t.country
+),
+x AS (SELECT country, partner, year, sum(value) AS v FROM records WHERE flow = 'export' GROUP BY ALL HAVING sum(value) > 0),
+m AS (SELECT country, partner, year, sum(value) AS v FROM records WHERE flow = 'import' GROUP BY ALL HAVING sum(value) > 0),
+without AS (
+    SELECT x.country, x.partner AS market, x.year, x.v AS weight, sum(m.v) AS others
+    FROM x JOIN m ON m.country = x.partner AND m.year = x.year AND m.partner <> x.country
+    GROUP BY ALL
+),
+third AS (
+    SELECT w.country, m.partner, w.year, sum(w.weight * m.v / w.others)
+        / (SELECT sum(weight) FROM without a WHERE a.country = w.country AND a.year = w.year) AS v
+    FROM without w JOIN m ON m.country = w.market AND m.year = w.year AND m.partner <> w.country
+    GROUP BY w.country, m.partner, w.year
+),
+pairs AS (
+    SELECT country, partner, year FROM x UNION SELECT country, partner, year FROM m UNION SELECT country, partner, year FROM third
+)
+SELECT p.country, p.partner AS competitor, p.year,
+    coalesce(m.v / (SELECT sum(v) FROM m a WHERE a.country = p.country AND a.year = p.year), 0) AS import_weight,
+    coalesce(x.v / (SELECT sum(v) FROM x a WHERE a.country = p.country AND a.year = p.year), 0) AS export_weight,
+    coalesce(third.v, 0) AS third_market_weight
+FROM pairs p
+LEFT JOIN m USING (country, partner, year)
+LEFT JOIN x USING (country, partner, year)
+LEFT JOIN third USING (country, partner, year)
+"""

@@ -64,6 +64,10 @@ QUERIES = {
     "link_arrivals_stream": streams.link_arrivals_stream,
     "stream_quarantine_links": streams.stream_quarantine_links,
     "item_link_history": maintained.item_link_history,
+    "core_inflation": inflation.core_inflation,
+    "official_daily_rates": rates.official_daily_rates,
+    "third_market_weights": trade.third_market_weights,
+    "code_change_audit": items.code_change_audit,
     "fixed_base_price_index": inflation.fixed_base_price_index,
     "inflation_by_product_group": inflation.inflation_by_product_group,
     "imputed_item_links": inflation.imputed_item_links,
@@ -74,6 +78,10 @@ QUERIES = {
 
 REFERENCE_SQL = ORACLES | {
     "item_link_history": maintained.ITEM_LINK_HISTORY_SQL,
+    "core_inflation": inflation.CORE_INFLATION_SQL,
+    "official_daily_rates": rates.OFFICIAL_DAILY_RATES_SQL,
+    "third_market_weights": trade.THIRD_MARKET_WEIGHTS_SQL,
+    "code_change_audit": items.CODE_CHANGE_AUDIT_SQL,
     "fixed_base_price_index": inflation.FIXED_BASE_PRICE_INDEX_SQL,
     "inflation_by_product_group": inflation.INFLATION_BY_PRODUCT_GROUP_SQL,
     "imputed_item_links": inflation.IMPUTED_ITEM_LINKS_SQL,
