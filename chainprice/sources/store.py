@@ -50,15 +50,18 @@ class StepTable:
         names = [field.name for field in self.schema]
         rows.select(*names).write.mode("overwrite").parquet(f"{self.path}/step={number}")
 
-    def read(self, steps: Collection[int]) -> DataFrame:
-        """Rows of the given steps, which have all been stored, with their step; no rows without steps."""
+    def read(self, steps: Collection[int] | None = None) -> DataFrame:
+        """Rows of the given steps, which have all been stored, or of all steps, with their step."""
         schema = T.StructType([*self.schema, T.StructField("step", T.LongType())])
-        if not steps:
+        if steps is None:
+            folders = [self.path] if path_exists(self.spark, self.path) else []
+        else:
+            folders = [f"{self.path}/step={number}" for number in sorted(steps)]
+        if not folders:
             return self.spark.createDataFrame([], schema)
-        folders = [f"{self.path}/step={number}" for number in sorted(steps)]
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
-    def newest(self, keys: Sequence[str], steps: Collection[int]) -> DataFrame:
+    def newest(self, keys: Sequence[str], steps: Collection[int] | None = None) -> DataFrame:
         """For each key, the row that the last of the steps stored."""
         names = [field.name for field in self.schema]
         row = F.struct(*[n for n in names if n not in keys])
