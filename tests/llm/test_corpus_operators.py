@@ -175,6 +175,30 @@ def test_passages_find_the_shared_one(docs):
     assert all(r.similarity >= 0.8 and r.n_words >= 50 for r in found)
 
 
+@pytest.mark.parametrize("size", [2, 10, 100])
+def test_passages_of_families_are_found(spark, size):
+    # Made-up words. Copies of a passage around a line that all documents hold, each with a changed word.
+    draw = random.Random(size)
+    line, texts = sentence(draw, 25), []
+    for family in range(200 // size):
+        before, after = sentence(draw, 25), sentence(draw, 25)
+        for _ in range(size):
+            words = f"{before} {line} {after}".split()
+            words[draw.randrange(len(words))] = "changed"
+            texts.append(f"{sentence(draw, 40)} {' '.join(words)} {sentence(draw, 40)}")
+    alone = [f"{sentence(draw, 60)} {line} {sentence(draw, 60)}" for _ in range(100)]
+    draw.shuffle(order := list(range(len(texts) + 100)))
+    rows = [(i, (texts + alone)[i], "a") for i in order]
+    links = near_duplicate_passages(spark.createDataFrame(rows, SCHEMA).repartition(4)).collect()
+    found = {i for r in links for i in (r.doc_id, r.other_id)}
+    assert all(r.doc_id // size == r.other_id // size for r in links)
+    hashed = [shingles(text.split()) for text in texts]
+    mates = lambda i: (j for j in range(i // size * size, i // size * size + size) if j != i)
+    expected = {i for i, a in enumerate(hashed) if any(any(common_passages(a, hashed[j], 80)) for j in mates(i))}
+    assert found <= expected and len(expected) > 100
+    assert len(found) >= 0.95 * len(expected)
+
+
 def shingles(words):
     return np.array([hash(tuple(words[i : i + 5])) for i in range(len(words) - 4)], np.int64).view(np.uint64)
 
