@@ -33,6 +33,8 @@ from chainprice.sources.tables import work_path
 
 #: Bytes of text that are encoded at once.
 BLOCK_BYTES = 1 << 20
+#: Words and spellings whose ids a worker remembers; it needs the memory for the ids that it holds back.
+REMEMBERED = 1 << 17
 #: Bytes that a task holds back before it writes them to its file of ids.
 ROW_GROUP_BYTES = 1 << 24
 #: Bits of a slot's key that hold the rank.
@@ -89,7 +91,7 @@ def _pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, by_word
     one in its task, which is ``part``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = cached_encoder(tokenizer, by_word), TaskContext.get().partitionId()
+        encoder, part = cached_encoder(tokenizer, by_word, REMEMBERED), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
 
         def cut(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -35,7 +35,7 @@ STRIDE = 512
 #: Bytes of text in a block; a longer text has a block of its own.
 BLOCK_BYTES = 1 << 20
 #: Words and spellings whose ids a worker remembers, at about 200 bytes each.
-REMEMBERED = 1 << 17
+REMEMBERED = 3 << 17
 
 LEVEL = pa.struct([("chunks", pa.binary()), ("more", pa.binary()), ("ranks", pa.binary())])
 SCHEMA = (
@@ -113,11 +113,12 @@ class Encoder:
     model.
     """
 
-    def __init__(self, path: str, by_word: bool) -> None:
+    def __init__(self, path: str, by_word: bool, remembered: int = REMEMBERED) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.by_word = by_word
+        self.remembered = remembered
         #: Ids as bytes, which join fast and cost the garbage collector nothing.
         self.known: dict[str, bytes] = {}
         #: The same for plain letters, by their spelling, which could be another word.
@@ -169,7 +170,7 @@ class Encoder:
         split = pc.ascii_split_whitespace(texts)
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self.known) + len(self.spelt) > REMEMBERED:
+        if len(self.known) + len(self.spelt) > self.remembered:
             self.known.clear()
             self.spelt.clear()
         self._learn([word for word in words if word not in self.known])
@@ -185,9 +186,9 @@ class Encoder:
 
 
 @functools.lru_cache(maxsize=1)
-def cached_encoder(path: str, by_word: bool) -> Encoder:
+def cached_encoder(path: str, by_word: bool, remembered: int = REMEMBERED) -> Encoder:
     """The encoder that a Python worker keeps from task to task, with the words it remembers."""
-    return Encoder(path, by_word)
+    return Encoder(path, by_word, remembered)
 
 
 def write_tokens(
