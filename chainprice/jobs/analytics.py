@@ -19,6 +19,7 @@ from chainprice.jobs.rates import monthly_averages, rate_links
 from chainprice.jobs.trade import current_trade
 from chainprice.operators.validate import RATIO_HIGH, RATIO_LOW, as_ratios
 from chainprice.sources import load_table
+from chainprice.sources.tables import stored
 
 
 def _known_month() -> Column:
@@ -132,7 +133,8 @@ def series_clusters(spark: SparkSession, folder: str, k: int = 6, seed: int = 7)
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = series_features(item_links(spark, folder))
+    # Scaling and each round of the clustering read the features again.
+    feats = stored(series_features(item_links(spark, folder)), "series_features")
     assembled = VectorAssembler(inputCols=["trend", "volatility", "seasonality"], outputCol="_raw").transform(feats)
     scaled = StandardScaler(inputCol="_raw", outputCol="_x", withMean=True, withStd=True).fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, featuresCol="_x", predictionCol="cluster").fit(scaled)

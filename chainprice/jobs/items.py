@@ -20,6 +20,11 @@ def item_links(spark: SparkSession, folder: str) -> DataFrame:
     return load_table(spark, folder, "item_links")
 
 
+def by_series(links: DataFrame) -> DataFrame:
+    """The same rows, all of a series in one task."""
+    return resolve.together(links, SERIES)
+
+
 def _stored(spark: SparkSession, df: DataFrame, name: str, out: str | None) -> DataFrame:
     path = out or work_path(spark, name)
     write_table(df, path)
@@ -50,7 +55,7 @@ def quarter_index_by_item(spark: SparkSession, folder: str, out: str | None = No
 
 def ytd_index_by_item(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Year-to-date index of every variety series over all publications, stored as a table."""
-    pt = indices.ytd_index(item_links(spark, folder), keys=SERIES)
+    pt = indices.ytd_index(by_series(item_links(spark, folder)), keys=SERIES)
     return _stored(spark, pt, "ytd_index_by_item", out)
 
 
@@ -82,8 +87,8 @@ def link_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def current_links(links: DataFrame) -> DataFrame:
-    """Latest publication per series-month, without the publication count."""
-    return resolve.latest_links(links, keys=SERIES_MONTH, count_as=None)
+    """Latest publication per series-month, without the publication count; partitioned by series."""
+    return resolve.latest_links(links, keys=SERIES_MONTH, count_as=None, partition_by=SERIES)
 
 
 def quarter_index_latest(spark: SparkSession, folder: str) -> DataFrame:
