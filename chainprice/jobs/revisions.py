@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainprice.functions.chain import quarter_ratio
-from chainprice.jobs.items import SERIES, SERIES_MONTH, item_links
+from chainprice.jobs.items import SERIES, SERIES_MONTH, by_series, item_links
 
 #: Revisions below this are rounding.
 SMALLEST_REVISION = 1e-6
@@ -26,7 +26,7 @@ def early_and_current_indices(links: DataFrame, days: int) -> DataFrame:
     then finds the latest link of each month both among all publications and among
     the early ones.
     """
-    known = links.where(F.col("year").isNotNull() & F.col("month").between(1, 12))
+    known = by_series(links).where(F.col("year").isNotNull() & F.col("month").between(1, 12))
     # Of rows published at the same time, the largest link counts.
     releases = known.groupBy(*SERIES_MONTH, "published_at").agg(F.max("index").alias("link"))
     quarter = F.col("year") * 4 + F.floor((F.col("month") - 1) / 3)
