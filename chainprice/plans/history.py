@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainprice.operators.resolve import latest_links
+from chainprice.operators.resolve import latest_links, together
 from chainprice.plans.panel import CurrentValuePanel
 
 
@@ -34,6 +34,11 @@ class ValueHistory(CurrentValuePanel):
     def _reduce(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(*self.keys, self.published_at).agg(F.max(self.value).alias(self.value)).select(*self._cols())
 
+    def _publications(self) -> DataFrame:
+        """``table``, with all publications of a key in one task, so that windows over keys need no other shuffle."""
+        stored = self._stored().read(self.ledger.refresh().steps()).select(*self._cols())
+        return self._reduce(together(stored, self.keys))
+
     def versions(self) -> DataFrame:
         """Every value with the time from which and until which it was in force.
 
@@ -43,7 +48,7 @@ class ValueHistory(CurrentValuePanel):
         in_time = Window.partitionBy(*self.keys).orderBy(self.published_at)
         value, count = F.col(self.value), F.row_number().over(in_time)
         repeats = (F.col("_count") > 1) & value.eqNullSafe(F.lag(value).over(in_time))
-        first = self.table().withColumn("_count", count).withColumn("_last", F.count(F.lit(1)).over(Window.partitionBy(*self.keys)))
+        first = self._publications().withColumn("_count", count).withColumn("_last", F.count(F.lit(1)).over(Window.partitionBy(*self.keys)))
         first = first.withColumn("_repeats", repeats).where("not _repeats")
         next_count = F.coalesce(F.lead("_count").over(in_time), F.col("_last") + 1)
         return first.select(
