@@ -19,6 +19,7 @@ from chainprice.jobs.rates import rate_links
 from chainprice.operators.validate import as_ratios
 from chainprice.plans.oracles import CURRENCY_RATE_LINKS
 from chainprice.sources import load_table
+from chainprice.sources.tables import stored
 
 #: Levels of the product classification in an item's code, as in 01.1.4.2.
 LEVELS = 4
@@ -54,6 +55,19 @@ def product_groups(item: str = "item", widest: int = 1) -> Column:
     return F.filter(F.array(*groups), lambda group: group["depth"] <= parts)
 
 
+def group_changes(links: DataFrame, widest: int) -> DataFrame:
+    """Number of links and their mean logarithm by country, product_group, depth and period.
+
+    Links of the same code are added up first, so each is sent once, not once for each of its groups.
+    """
+    code = F.substring_index("item", "-", 1).alias("code")
+    codes = links.groupBy("country", code, "period").agg(F.count(F.lit(1)).alias("n"), F.sum(F.log("link")).alias("logs"))
+    grouped = codes.select("country", "period", "n", "logs", F.inline(product_groups("code", widest)))
+    return grouped.groupBy("country", "product_group", "depth", "period").agg(
+        F.sum("n").alias("series"), (F.sum("logs") / F.sum("n")).alias("change")
+    )
+
+
 RATIOS_SQL = """
 latest AS (
     SELECT country, item, year, month, max(index) AS index
@@ -79,11 +93,7 @@ def inflation_by_product_group(spark: SparkSession, folder: str) -> DataFrame:
     multiplies the group's links of twelve calendar months and is null if one of
     them has none.
     """
-    links = current_ratios(item_links(spark, folder))
-    grouped = links.select("country", "period", "link", F.inline(product_groups()))
-    monthly = grouped.groupBy("country", "product_group", "depth", "period").agg(
-        F.count(F.lit(1)).alias("series"), F.avg(F.log("link")).alias("change")
-    )
+    monthly = group_changes(current_ratios(item_links(spark, folder)), widest=1)
     year = Window.partitionBy("country", "product_group").orderBy("period").rangeBetween(-11, 0)
     annual = F.when(F.count(F.lit(1)).over(year) == 12, F.exp(F.sum("change").over(year)))
     return monthly.select(
@@ -120,29 +130,42 @@ def imputed_item_links(spark: SparkSession, folder: str) -> DataFrame:
     at all stay out.
 
     Only the gaps are looked up. They are found from each series' own months and its
-    country's, both of which are as many as the calendar has.
+    country's, both of which are as many as the calendar has. Series with the same code
+    have the same fillers, so each is worked out once for all of them.
     """
+    # Months, means and gaps all begin with the series.
     links = current_ratios(item_links(spark, folder))
-    series = links.groupBy(*SERIES).agg(F.collect_list(F.struct("period", "link")).alias("own"))
+    series = stored(links.groupBy(*SERIES).agg(F.collect_list(F.struct("period", "link")).alias("own")), "series")
+    links = series.select(*SERIES, F.inline("own"))
     months = links.groupBy("country").agg(F.collect_set("period").alias("months"))
     inside = F.filter("months", lambda m: (m > F.array_min("held")) & (m < F.array_max("held")))
     gaps = (
-        series.join(months, "country")
+        series.join(F.broadcast(months), "country")
         .withColumn("held", F.col("own.period"))
-        .select(*SERIES, F.explode(F.array_except(inside, F.col("held"))).alias("period"))
+        .select(
+            *SERIES,
+            F.substring_index("item", "-", 1).alias("code"),
+            F.array_except(inside, F.col("held")).alias("missing"),
+        )
+        .where(F.size("missing") > 0)
     )
 
-    means = (
-        links.select("country", "period", "link", F.inline(product_groups(widest=0)))
-        .groupBy("country", "period", "depth", "product_group")
-        .agg(F.exp(F.avg(F.log("link"))).alias("link"))
-    )
-    asked = gaps.select(*SERIES, "period", F.inline(product_groups(widest=0)))
-    filled = (
-        asked.join(means, ["country", "period", "depth", "product_group"])
-        .groupBy(*SERIES, "period")
+    means = group_changes(links, widest=0).withColumn("link", F.exp("change"))
+    filler = ["country", "code", "period"]
+    asked = gaps.select("country", "code", F.explode("missing").alias("period")).distinct()
+    fillers = (
+        asked.select(*filler, F.inline(product_groups("code", widest=0)))
+        .join(means, ["country", "period", "depth", "product_group"])
+        .groupBy(*filler)
         .agg(F.max_by("link", "depth").alias("link"), F.max("depth").alias("depth"))
+        .groupBy("country", "code")
+        .agg(F.map_from_entries(F.collect_list(F.struct("period", F.struct("link", "depth")))).alias("fillers"))
+    )
+    # Gaps travel as one list for each series.
+    found = F.transform(
+        "missing", lambda p: F.struct(p.alias("period"), F.col("fillers")[p]["link"].alias("link"), F.col("fillers")[p]["depth"].alias("depth"))
     )
+    filled = gaps.join(fillers, ["country", "code"]).select(*SERIES, F.inline(found))
     held = series.select(*SERIES, F.inline("own")).withColumn("depth", F.lit(None).cast("int"))
     return held.unionByName(filled).select(*SERIES, *_year_month(), "link", "depth")
 
