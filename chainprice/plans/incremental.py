@@ -138,6 +138,9 @@ class MaintainedIndex(BatchedTable):
         number = self.ledger.number(step)
         links = StepTable(self.spark, f"{self.root}/links", rows.schema)
         links.write(number, rows)
+        if not self.ledger.steps():  # the first step changes all there is
+            self._results().write(number, self.plan(links.read([number]).drop("step"), keys=self.keys))
+            return
         # Recompute the (series, year) rows the step can change.
         k, y = list(self.keys), F.col("year")
         affected = rows.select(*k, y).unionByName(rows.select(*k, (y + 1).alias("year"))).distinct().checkpoint()
