@@ -135,19 +135,22 @@ def imputed_item_links(spark: SparkSession, folder: str) -> DataFrame:
     """
     # Months, means and gaps all begin with the series.
     links = current_ratios(item_links(spark, folder))
-    series = stored(links.groupBy(*SERIES).agg(F.collect_list(F.struct("period", "link")).alias("own")), "series")
+    series = stored(
+        links.groupBy(*SERIES).agg(
+            F.collect_list(F.struct("period", "link")).alias("own"), F.min("period").alias("first"), F.max("period").alias("last")
+        ),
+        "series",
+    )
     links = series.select(*SERIES, F.inline("own"))
     months = links.groupBy("country").agg(F.collect_set("period").alias("months"))
-    inside = F.filter("months", lambda m: (m > F.array_min("held")) & (m < F.array_max("held")))
+    inside = F.filter("months", lambda m: (m > F.col("first")) & (m < F.col("last")))
     gaps = (
         series.join(F.broadcast(months), "country")
-        .withColumn("held", F.col("own.period"))
         .select(
             *SERIES,
             F.substring_index("item", "-", 1).alias("code"),
-            F.array_except(inside, F.col("held")).alias("missing"),
+            F.array_except(inside, F.col("own.period")).alias("missing"),
         )
-        .where(F.size("missing") > 0)
     )
 
     means = group_changes(links, widest=0).withColumn("link", F.exp("change"))
