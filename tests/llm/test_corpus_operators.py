@@ -199,6 +199,32 @@ def test_passages_of_families_are_found(spark, size):
     assert len(found) >= 0.95 * len(expected)
 
 
+def test_each_document_lists_its_passages_and_all_links(spark):
+    # Made-up words. Passages in few documents with a changed word each, and one that is copied to very many.
+    draw = random.Random(4)
+    texts, families = [], []
+    for family in range(6):
+        passage = sentence(draw, 120).split()
+        for _ in range(12):
+            words = list(passage)
+            words[draw.randrange(120)] = "changed"
+            texts.append(f"{sentence(draw, 30)} {' '.join(words)} {sentence(draw, 30)}")
+            families.append(family)
+    common = sentence(draw, 60)
+    texts += [f"{sentence(draw, 30)} {common} {sentence(draw, 30)}" for _ in range(80)] + [texts[0]] * 3
+    docs = spark.createDataFrame([(i, text, "a") for i, text in enumerate(texts)], SCHEMA).repartition(4)
+    found = near_duplicate_passages(docs).collect()
+    links = {(r.doc_id, r.other_id) for r in found}
+    assert {i for i, _ in links} == set(range(len(texts)))
+    assert links == {(j, i) for i, j in links}
+    pairs = {(i, j) for i in range(1, 72) for j in range(1, 72) if i != j and families[i] == families[j]}
+    assert pairs == {(i, j) for i, j in links if 0 < i < 72 and 0 < j < 72}
+    # Of equal texts, one is linked to the others and, for all of them, to different texts.
+    equal = [0, 152, 153, 154]
+    first = max(equal, key=lambda i: sum(a == i for a, _ in links))
+    assert {j for i, j in links if i == first} == set(range(1, 12)) | set(equal) - {first}
+
+
 def shingles(words):
     return np.array([hash(tuple(words[i : i + 5])) for i in range(len(words) - 4)], np.int64).view(np.uint64)
 
