@@ -7,7 +7,7 @@ import re
 import numpy as np
 import pytest
 
-from chainprice.llm import chunks, near_duplicates
+from chainprice.llm import chunks, near_duplicates, passages
 from chainprice.llm.chat import ChatTemplate, format_conversations, read_conversations
 from chainprice.llm.contamination import find_passages
 from chainprice.llm.mixing import mix_sources
@@ -286,6 +286,22 @@ def test_common_runs_equal_brute_force():
         assert set(zip(*(x.tolist() for x in common_runs(a, b)))) == expected
 
 
+def test_overlaps_equal_sets():
+    draw = np.random.default_rng(8)
+    a, b = draw.integers(0, 20, 60), draw.integers(0, 25, 50)
+    overlap = passages._overlaps(a, b)
+    for start, end, low, high in zip(*(draw.integers(0, 50, 200) for _ in range(4))):
+        one, other = set(a[start:end].tolist()), set(b[low:high].tolist())
+        assert overlap(start, end, low, high) == (len(one & other), len(one | other))
+
+
+def test_texts_that_share_too_little_are_not_searched(monkeypatch):
+    # Made-up words: a number for each. The texts share 30 shingles, and a similar passage needs 37.
+    monkeypatch.setattr(passages, "common_runs", lambda a, b: pytest.fail("searched"))
+    a, b = shingles([*range(34), *range(100, 400)]), shingles([*range(500, 700), *range(34)])
+    assert list(common_passages(a, b, 80)) == []
+
+
 def test_compact_windows_equal_brute_force():
     values = np.random.default_rng(3).permutation(np.arange(1, 301)).astype(np.uint64)
     expected = set()
