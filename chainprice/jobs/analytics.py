@@ -14,7 +14,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from chainprice.jobs.country import price_links
-from chainprice.jobs.items import SERIES, current_links, item_links
+from chainprice.jobs.items import SERIES, SERIES_MONTH, by_series, current_links, item_links
 from chainprice.jobs.rates import monthly_averages, rate_links
 from chainprice.jobs.trade import current_trade
 from chainprice.operators.validate import RATIO_HIGH, RATIO_LOW, as_ratios
@@ -157,24 +157,26 @@ def link_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     and are suspect outright. Output: the link's key, published_at, index,
     score, suspect, reason.
     """
-    links = item_links(spark, folder)
     v = F.col("index")
     plausible = v.isNotNull() & ~F.isnan(v) & (v > RATIO_LOW) & (v < RATIO_HIGH)
-    hist = current_links(links).where(_known_month() & plausible).withColumn("_l", F.log("index"))
-    med = hist.groupBy(*SERIES).agg(F.percentile_approx("_l", 0.5, 10000).alias("_med"))
-    apart = hist.join(med, list(SERIES)).withColumn("_ad", F.abs(F.col("_l") - F.col("_med")))
-    median_apart = F.percentile_approx(F.when(F.col("_ad") > 0, F.col("_ad")), 0.5, 10000)
-    mad = apart.groupBy(*SERIES).agg(F.first("_med").alias("_med"), F.percentile_approx("_ad", 0.5, 10000).alias("_own"))
+    named = F.col("country").isNotNull() & F.col("item").isNotNull()
+    # Links are shuffled once, by series. All that follows from a series' history is found where its links are.
+    latest = Window.partitionBy(*SERIES_MONTH).orderBy(F.desc("published_at"), F.desc("index"))
+    series = Window.partitionBy(*SERIES)
+    links = by_series(item_links(spark, folder)).withColumn("_current", F.row_number().over(latest) == 1)
+    links = links.withColumn("_l", F.when(plausible & named, F.log(F.when(plausible, v))))
+    history = F.col("_current") & _known_month()
+    links = links.withColumn("_med", F.percentile_approx(F.when(history, F.col("_l")), 0.5, 10000).over(series))
+    links = links.withColumn("_apart", F.abs(F.col("_l") - F.col("_med")))
+    links = links.withColumn("_own", F.percentile_approx(F.when(history, F.col("_apart")), 0.5, 10000).over(series))
     # A series that hardly ever changes is measured by its country's deviations.
-    scale = mad.join(apart.groupBy("country").agg(median_apart.alias("_common")), "country").select(
-        *SERIES, "_med", F.when(F.col("_own") > 0, F.col("_own")).otherwise(F.col("_common")).alias("_mad")
-    )
-    scored = links.join(scale, list(SERIES), "left").withColumn(
-        "score",
-        F.when(
-            plausible & (F.col("_mad") > 0),
-            F.abs(F.log(F.when(plausible, v)) - F.col("_med")) / (F.lit(1.4826) * F.col("_mad")),
-        ),
+    # Neither the condition nor the join filters links. Spark would filter before the shuffle, and so shuffle twice.
+    changed = F.when(history & (F.col("_apart") > 0), F.col("_apart"))
+    common = links.groupBy(F.col("country").alias("_country")).agg(F.percentile_approx(changed, 0.5, 10000).alias("_common"))
+    mad = F.when(F.col("_own") > 0, F.col("_own")).otherwise(F.col("_common"))
+    same = F.col("country").eqNullSafe(F.col("_country"))
+    scored = links.join(F.broadcast(common), same, "left").withColumn("_mad", mad).withColumn(
+        "score", F.when(F.col("_mad") > 0, F.col("_apart") / (F.lit(1.4826) * F.col("_mad")))
     )
     reason = F.when(~plausible | v.isNull(), F.lit("not_a_ratio")).when(
         F.col("score") > SUSPECT_SCORE, F.lit("outlier")

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from chainprice.jobs import inflation, items, revisions
-from chainprice.jobs.analytics import series_clusters
+from chainprice.jobs.analytics import link_anomalies, series_clusters
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +37,14 @@ def test_revisions_shuffle_links_once(spark, folder):
     assert shuffles(revisions.early_and_current_indices(items.item_links(spark, folder), 60)) == 1
 
 
+def test_anomalies_shuffle_links_once(spark, folder):
+    scored = link_anomalies(spark, folder)
+    scored.collect()
+    plan = scored._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("REPARTITION_BY_NUM") == plan.count("ReusedExchange") + 1
+    assert "SortMergeJoin" not in plan
+
+
 def test_clusters_read_stored_features(spark, folder):
     clusters = series_clusters(spark, folder, k=2)
     assert shuffles(clusters) == 0
