@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer, models, normalizers, pre_tokenizers
 
 from chainprice.llm.packing import best_fit, pack_documents, packed_sequences
-from chainprice.llm.token_files import Encoder, token_ranges, write_tokens
+from chainprice.llm.token_files import Encoder, WordIds, token_ranges, write_tokens
 
 SCHEMA = "doc_id bigint, text string, ids string"
 
@@ -60,6 +60,24 @@ def test_words_encode_as_whole_texts_do(tokenizer):
             assert found.tolist() == direct.tolist()
 
 
+def test_words_used_most_are_remembered(tokenizer):
+    encoder, whole = Encoder(tokenizer, True, remembered=40), Encoder(tokenizer, False)
+    letters = "abcdefghij"
+    blocks = [["abc ba " * 50], *([" ".join(a + b + c for b in letters for c in "xyz") + " É!?"] for a in letters)]
+    for block in blocks:  # made-up words, more than are remembered
+        for found, direct in zip(encoder(pa.array(block)), whole(pa.array(block))):
+            assert found.tolist() == direct.tolist()
+    assert len(encoder.known) <= 40 + 33
+    assert {"abc", "ba"} <= {*encoder.known.words.to_pylist()}
+
+
+def test_words_with_equal_hashes_are_told_apart():
+    known, hashes = WordIds(), np.array([5, 5], np.uint64)  # made-up hashes
+    words = pa.array(["one", "two"])
+    known.add(words[:1], hashes[:1], np.array([7, 8], np.uint32), np.array([2]))
+    assert known.find(words, hashes).tolist() == [0, -1]
+
+
 def test_token_files_are_read_back_as_written(spark, tokenizer, tmp_path):
     rows = [(i, text) for i, text in made_up_texts() if i is not None and (i, text) != (1, None)]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], SCHEMA).repartition(4)
